@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regiscope.functions.codes import normalize_code
 from regiscope.operators.counts import counts_multi_target
+from regiscope.operators.joins import bounded_broadcast
 from regiscope.operators.labels import decode_labels
 from regiscope.operators.ranking import top_n_per_group
 from regiscope.plans.register import department_expr, has_department, merged_key_counts
@@ -182,7 +183,7 @@ def unknown_codes(
     Columns: code, [nomenclatures,] establishments, legal_units.
     """
     units = legal_units.where(F.col(value).isNotNull())
-    codes = F.broadcast(dictionary.select(F.col("code").alias("_dict_code")))
+    codes = bounded_broadcast(dictionary.select(F.col("code").alias("_dict_code")))
     unknown_units = units.join(codes, units[value] == codes["_dict_code"], "left_anti")
     carried = [value] + ([NOMENCLATURE] if with_nomenclatures else [])
     partial = merged_key_counts(establishments, unknown_units, {}, carried)
