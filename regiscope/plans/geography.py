@@ -9,8 +9,9 @@ same number; the coordinate table (fixed size) is broadcast for both joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiscope.functions.codes import parse_decimal_comma, scale_linear_clamped
 from regiscope.operators.counts import filter_frequent_values, quantile_domain
@@ -20,6 +21,8 @@ from regiscope.operators.ranking import first_row_per_key, nulls_last_key, top_n
 from regiscope.operators.relational import EXACT_SUM_TYPE
 from regiscope.plans.register import merged_key_counts
 from regiscope.schemas import ACTIVITY, COMMUNE_CODE, POSTAL_CODE
+from regiscope.sources.extracts import keyed_directory_scan
+from regiscope.sources.storage import write_table
 
 PREFIXED_ACTIVITY = "df1_" + ACTIVITY
 PREFIXED_COUNT = "df1_count"
@@ -141,8 +144,6 @@ def keep_nonzero_longitude_groups(rows: DataFrame, group: str = POSTAL_CODE) ->
     The groups here are at most n rows each (after the per-code ranking), so a
     window over the group is cheap; the sum is exact decimal arithmetic.
     """
-    from pyspark.sql import Window
-
     total = F.sum(F.col("longitude").cast(EXACT_SUM_TYPE)).over(Window.partitionBy(group))
     return rows.withColumn("_lon_sum", total).where(F.col("_lon_sum") != 0).drop("_lon_sum")
 
@@ -242,3 +243,51 @@ def true_activity_counts_by_postal_code(
     return per_code.join(points, on=POSTAL_CODE).select(
         POSTAL_CODE, activity, "count", "latitude", "longitude"
     )
+
+
+ENRICHED_PART_SCHEMA = T.StructType(
+    [
+        T.StructField(POSTAL_CODE, T.StringType()),
+        T.StructField(PREFIXED_ACTIVITY, T.StringType()),
+        T.StructField(PREFIXED_COUNT, T.LongType()),
+        T.StructField("latitude", T.StringType()),
+        T.StructField("longitude", T.StringType()),
+    ]
+)
+
+
+def clean_activity_extract(
+    spark: SparkSession,
+    parts_root: str,
+    labels: DataFrame,
+    output_path: str | None = None,
+    n: int = 10,
+    key: str = "dpt",
+) -> DataFrame:
+    """Combine stored per-department postal count parts into one labelled top-ten table.
+
+    Every part file of every department folder under ``parts_root`` is read and
+    tagged with its folder name; coordinates are parsed; each postal code keeps
+    its first ``n`` rows (count descending, code, latitude, longitude, NULLs
+    last); unknown and NULL codes then drop and codes become labels.  There is
+    no longitude test.  With ``output_path`` the combined table is written there
+    (replacing an earlier one) and returned from storage.  Columns: dpt,
+    codes_postaux, label, total, latitude, longitude.
+    """
+    parts = keyed_directory_scan(spark, parts_root, key, schema=ENRICHED_PART_SCHEMA)
+    rows = parts.select(
+        key,
+        POSTAL_CODE,
+        F.col(PREFIXED_ACTIVITY).alias("code"),
+        F.col(PREFIXED_COUNT).alias("total"),
+        parse_decimal_comma("latitude").alias("latitude"),
+        parse_decimal_comma("longitude").alias("longitude"),
+    )
+    top = rank_postal_activities(rows, "code", "total", n)
+    decoded = decode_labels(top, "code", labels).select(
+        key, POSTAL_CODE, F.col("code").alias("label"), "total", "latitude", "longitude"
+    )
+    if output_path is None:
+        return decoded
+    write_table(decoded, output_path)
+    return spark.read.schema(decoded.schema).parquet(output_path)
