@@ -198,21 +198,16 @@ def daily_refresh(
     return extract_counts_job(spark, store, coordinates, activity_labels)
 
 
-def register_merge_by_department(
-    merged: DataFrame,
-    path: str,
-    files_per_department: int = 4,
-) -> str:
+def register_merge_by_department(merged: DataFrame, path: str) -> str:
     """Store the merged register split into one folder per department (plus one for NULL).
 
-    Rows are first hash-partitioned on (department, a deterministic hash bucket
-    of the row), so each department is written by at most
-    ``files_per_department`` tasks: a large department is spread over several
-    files instead of one task, and a small one does not produce a file per
-    upstream task.  Re-running replaces the whole layout.
+    The ``rebalance`` hint asks adaptive execution to size the writer tasks from
+    the measured data: a department holding a large share of the rows is split
+    over several tasks (several files), small departments are packed together,
+    and no department becomes one file per upstream task.  Re-running replaces
+    the whole layout.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in merged.columns]), F.lit(files_per_department))
-    laid_out = merged.repartition(DEPARTMENT, bucket)
+    laid_out = merged.hint("rebalance", DEPARTMENT)
     laid_out.write.mode("overwrite").partitionBy(DEPARTMENT).parquet(path)
     return path
 

@@ -6,9 +6,10 @@ Structured Streaming; the legal units and dictionaries are static tables.
 * ``start_register_merge`` appends every merged line to a Parquet table through
   the file sink, whose commit log makes each micro-batch land exactly once, so a
   restart from the checkpoint neither loses nor duplicates lines.
-* ``start_department_counts`` keeps running counts per (target, code, dpt) in
-  Spark's state store (no watermark: late lines are counted like any other) and
-  republishes the full, bounded count table after every micro-batch.
+* ``start_department_counts`` folds every micro-batch into running counts per
+  (target, code, dpt), kept as versions keyed by micro-batch id (no watermark:
+  late lines count like any other), and republishes the full, bounded count
+  table after every micro-batch.
 * ``start_top_legal_categories`` republishes the labelled top ten per
   department from the same running counts after every micro-batch.
 
@@ -18,13 +19,28 @@ Checkpoints belong in a folder shared by the cluster (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from regiscope.operators.counts import counts_multi_target
 from regiscope.plans import departments, register
+from regiscope.plans.register import department_expr, has_department, merged_key_counts
 from regiscope.schemas import DEPARTMENT, ESTABLISHMENTS, LEGAL_CATEGORY
 
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("target", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField(DEPARTMENT, T.StringType()),
+    ]
+)
+
 
 def arriving_lines(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
@@ -72,26 +88,56 @@ def start_register_merge(
     return _start(writer, available_now, processing_time).start()
 
 
-def running_department_counts(
-    spark: SparkSession,
-    landing_dir: str,
-    legal_units: DataFrame,
-    targets=departments.DEPARTMENT_TARGETS,
-    max_files_per_trigger: int | None = None,
+def batch_department_counts(
+    lines: DataFrame, legal_units: DataFrame, targets=departments.DEPARTMENT_TARGETS
 ) -> DataFrame:
-    """Streaming (target, code, count, dpt) counts over the merged arriving lines."""
-    merged = register.register_merge(
-        arriving_lines(spark, landing_dir, max_files_per_trigger),
-        legal_units.select("siren", *targets),
+    """(target, code, count, dpt) for one micro-batch of lines, counted before the join."""
+    partial = merged_key_counts(
+        lines,
+        legal_units,
+        {DEPARTMENT: department_expr()},
+        list(targets),
+        establishment_filter=has_department(),
     )
-    return counts_multi_target(merged, list(targets), DEPARTMENT)
+    return counts_multi_target(partial, list(targets), DEPARTMENT, weight="n")
 
 
-def _overwrite(path: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(TOTALS_SCHEMA).parquet(path)
+    except AnalysisException:
+        return None
 
-    return publish
+
+def _running_totals(
+    spark: SparkSession,
+    totals_dir: str,
+    legal_units: DataFrame,
+    targets,
+    publish: Callable[[DataFrame], None],
+):
+    """A foreachBatch function that folds each micro-batch into versioned running totals.
+
+    Version *N* (``totals_dir/batch=N``) is version *N-1* plus the counts of
+    micro-batch *N*, written in overwrite mode.  Micro-batch ids are consecutive
+    and a replayed batch keeps its id, so replaying after a stop rewrites the same
+    version and nothing is counted twice.  The totals are bounded by (targets x
+    codes x departments), whatever the number of lines.
+    """
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        counts = batch_department_counts(batch, legal_units, targets)
+        previous = _read_version(spark, f"{totals_dir}/batch={batch_id - 1}") if batch_id else None
+        if previous is not None:
+            counts = counts.unionByName(previous)
+        totals = counts.groupBy("target", "code", DEPARTMENT).agg(
+            F.sum("count").cast("long").alias("count")
+        )
+        version = f"{totals_dir}/batch={batch_id}"
+        totals.select(*TOTALS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(version)
+        publish(spark.read.schema(TOTALS_SCHEMA).parquet(version))
+
+    return fold
 
 
 def start_department_counts(
@@ -103,20 +149,25 @@ def start_department_counts(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    totals_dir: str | None = None,
 ) -> StreamingQuery:
     """Keep both targets' department counts current in ``output_dir``.
 
-    The count table is bounded by (targets x codes x departments), so it is
-    republished whole after each micro-batch; a replayed batch rewrites the same
-    table, which keeps the published counts exact across restarts.
+    Each micro-batch is counted per (siren, dpt) before it meets the legal units,
+    so the join input is small and skew-free and adaptive execution can broadcast
+    it instead of shuffling the legal units every batch.  The running totals are
+    republished whole (they are small) after every micro-batch.
     """
-    counts = running_department_counts(
-        spark, landing_dir, legal_units, max_files_per_trigger=max_files_per_trigger
-    )
+    totals = totals_dir or f"{checkpoint_dir.rstrip('/')}-totals"
+
+    def publish(current: DataFrame) -> None:
+        current.write.mode("overwrite").parquet(output_dir)
+
+    fold = _running_totals(spark, totals, legal_units, departments.DEPARTMENT_TARGETS, publish)
     writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_overwrite(output_dir))
+        arriving_lines(spark, landing_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(fold)
     )
     return _start(writer, available_now, processing_time).start()
 
@@ -132,21 +183,21 @@ def start_top_legal_categories(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    totals_dir: str | None = None,
 ) -> StreamingQuery:
     """Keep the labelled top ``n`` legal categories per department current in ``output_dir``."""
-    counts = running_department_counts(
-        spark, landing_dir, legal_units, (LEGAL_CATEGORY,), max_files_per_trigger
-    )
+    totals = totals_dir or f"{checkpoint_dir.rstrip('/')}-totals"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        legal = batch.select("code", "count", DEPARTMENT)
+    def publish(current: DataFrame) -> None:
+        legal = current.select("code", "count", DEPARTMENT)
         top = departments.top_legal_categories_by_department(legal, labels, n)
         top.write.mode("overwrite").parquet(output_dir)
 
+    fold = _running_totals(spark, totals, legal_units, (LEGAL_CATEGORY,), publish)
     writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
+        arriving_lines(spark, landing_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(fold)
     )
     return _start(writer, available_now, processing_time).start()
 
