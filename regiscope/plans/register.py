@@ -43,14 +43,24 @@ def register_merge(
     prefix: str = ESTABLISHMENT_PREFIX,
     commune_code: str = COMMUNE_CODE,
     department: str = DEPARTMENT,
+    join_hint: str | None = "merge",
 ) -> DataFrame:
     """Every establishment line with its legal unit and department.
 
     Columns: key, the other establishment columns prefixed, the legal-unit
     columns, then the department (first two characters of the commune code).
     Lines without a legal unit drop; repeated lines stay repeated.
+
+    The legal-unit register grows with the establishments, so the join is a
+    sort-merge join at every size (never a broadcast of a register): the merged
+    rows come out in as many partitions as the shuffle has, which keeps the
+    write that usually follows parallel, and adaptive execution splits the
+    partition of a siren with a very large number of lines.  ``join_hint=None``
+    leaves the choice to adaptive execution, for a small establishments side
+    such as one micro-batch.
     """
-    merged = join_prefixed(establishments, legal_units, key, prefix)
+    units = legal_units.hint(join_hint) if join_hint else legal_units
+    merged = join_prefixed(establishments, units, key, prefix)
     return merged.withColumn(department, department_code(prefix + commune_code))
 
 

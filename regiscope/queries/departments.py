@@ -19,6 +19,7 @@ from regiscope.schemas import DEPARTMENT, LEGAL_CATEGORY
 from regiscope.session import new_run_dir
 from regiscope.sources import tables
 from regiscope.sources.extracts import extract_name, extract_sink
+from regiscope.sources.storage import read_stored, write_table
 
 
 def _department_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,13 +31,16 @@ def _department_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counts_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged establishments per department, by legal category and by activity.
 
-    Both extracts come from one pass over the registers; they are published as
+    Both extracts come from one pass over the registers: the stacked counts are
+    stored once (Parquet), published from storage as
     ``categorieJuridiqueUniteLegale_by_dpt`` and ``activitePrincipaleUniteLegale_by_dpt``
-    (CSV, no index column) and the stacked counts are returned.
+    (CSV, no index column), and returned from storage.
     """
     counts = _department_counts(spark, tables_dir)
-    extract_sink(counts, new_run_dir(spark, "department-extracts"), DEPARTMENT)
-    return counts
+    run = new_run_dir(spark, "department-extracts")
+    stored = read_stored(spark, write_table(counts, f"{run}/counts"), like=counts)
+    extract_sink(stored, run, DEPARTMENT, plans.DEPARTMENT_TARGETS, persist=False)
+    return stored
 
 
 COUNTS_BY_DEPARTMENT_SQL = with_ctes(MERGED_CTE, DEPARTMENT_COUNTS_CTE) + "SELECT * FROM dept_counts"

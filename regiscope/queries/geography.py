@@ -20,7 +20,7 @@ from regiscope.queries.sql import (
 from regiscope.schemas import ACTIVITY, COMMUNE_CODE, LEGAL_CATEGORY, POSTAL_CODE
 from regiscope.session import new_run_dir
 from regiscope.sources import tables
-from regiscope.sources.csv import csv_sink
+from regiscope.sources.csv import csv_scan, csv_sink
 
 POSTAL_EXTRACT = "activitePrincipaleUniteLegale_by_codes_postaux"
 COORDINATE_COLUMNS = [
@@ -175,11 +175,11 @@ def top_activities_by_postal_code(spark: SparkSession, tables_dir: str) -> DataF
     """Ten most frequent labelled activities per located postal code, with parsed coordinates.
 
     Published as the ``activitePrincipaleUniteLegale_by_codes_postaux`` extract
-    (header CSV); the rows are returned.
+    (header CSV); the published rows are returned, read back with their types.
     """
     top = _postal_top(spark, tables_dir)
-    csv_sink(top, f"{new_run_dir(spark, 'postal-extract')}/{POSTAL_EXTRACT}", mode="overwrite")
-    return top
+    path = csv_sink(top, f"{new_run_dir(spark, 'postal-extract')}/{POSTAL_EXTRACT}", mode="overwrite")
+    return csv_scan(spark, path, schema=top.schema)
 
 
 TOP_ACTIVITIES_BY_POSTAL_CODE_SQL = (

@@ -28,6 +28,7 @@ def extract_sink(
     key: str = "dpt",
     targets: Sequence[str] | None = None,
     files: int | None = None,
+    persist: bool = True,
 ) -> dict[str, str]:
     """Publish each target's rows of stacked ``(target, code, count, key)`` counts.
 
@@ -35,10 +36,12 @@ def extract_sink(
     and no index column, replacing an earlier extract of that name.  A target
     without rows writes nothing.  The counts are persisted once and the row
     count per target comes from one small aggregate, so each target's write
-    reads the persisted counts instead of recomputing them.  Returns
-    ``{extract name: path}`` for the extracts written.
+    reads the persisted counts instead of recomputing them (pass
+    ``persist=False`` for counts read from storage).  Returns ``{extract name:
+    path}`` for the extracts written.
     """
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = {
             r["target"]: r["rows"]
@@ -56,7 +59,8 @@ def extract_sink(
             written[name] = csv_sink(rows, f"{root.rstrip('/')}/{name}", files, "overwrite")
         return written
     finally:
-        counts.unpersist()
+        if persist:
+            counts.unpersist()
 
 
 def extract_scan(

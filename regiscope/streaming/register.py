@@ -3,9 +3,9 @@
 Establishment lines arrive as files in a landing folder and are read with
 Structured Streaming; the legal units and dictionaries are static tables.
 
-* ``start_register_merge`` appends every merged line to a Parquet table through
-  the file sink, whose commit log makes each micro-batch land exactly once, so a
-  restart from the checkpoint neither loses nor duplicates lines.
+* ``start_register_merge`` writes every micro-batch's merged lines to a folder
+  named by the micro-batch id, in overwrite mode, so a micro-batch replayed after
+  a restart replaces its own output and no line is lost or written twice.
 * ``start_department_counts`` folds every micro-batch into running counts per
   (target, code, dpt), kept as versions keyed by micro-batch id (no watermark:
   late lines count like any other), and republishes the full, bounded count
@@ -60,6 +60,10 @@ def _start(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+def batch_folder(output_dir: str, batch_id: int) -> str:
+    return f"{output_dir.rstrip('/')}/batch-{batch_id:012d}"
+
+
 def start_register_merge(
     spark: SparkSession,
     landing_dir: str,
@@ -70,24 +74,43 @@ def start_register_merge(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge arriving lines with their legal units and append them to ``output_dir``.
+    """Merge arriving lines with their legal units and add them to the table at ``output_dir``.
 
+    Each micro-batch is merged as an ordinary batch query, where adaptive
+    execution sees the real batch size (and can broadcast a small batch instead
+    of shuffling the legal units), and is written to its own folder named by the
+    micro-batch id in overwrite mode.  A micro-batch replayed after a stop keeps
+    its id and rewrites the same folder, so no line is lost or written twice.
     Late and repeated lines are kept as they are.  With ``available_now`` the
-    query processes what has arrived (in as many micro-batches as needed) and
-    stops; otherwise it runs on ``processing_time`` triggers.
+    query processes what has arrived and stops; otherwise it runs on
+    ``processing_time`` triggers.  Read the table with ``read_merged``.
     """
-    merged = register.register_merge(
-        arriving_lines(spark, landing_dir, max_files_per_trigger), legal_units
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        merged = register.register_merge(batch, legal_units, join_hint=None)
+        merged.write.mode("overwrite").parquet(batch_folder(output_dir, batch_id))
+
     writer = (
-        merged.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
+        arriving_lines(spark, landing_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(append)
     )
     return _start(writer, available_now, processing_time).start()
 
 
+def read_merged(spark: SparkSession, output_dir: str, legal_units: DataFrame) -> DataFrame:
+    """The merged table written by ``start_register_merge`` (all micro-batch folders)."""
+    schema = register.register_merge(
+        spark.createDataFrame([], ESTABLISHMENTS), legal_units, join_hint=None
+    ).schema
+    return (
+        spark.read.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .parquet(output_dir)
+    )
+
+
 def batch_department_counts(
     lines: DataFrame, legal_units: DataFrame, targets=departments.DEPARTMENT_TARGETS
 ) -> DataFrame:

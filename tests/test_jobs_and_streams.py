@@ -83,6 +83,6 @@ def test_streaming_merge_and_counts_survive_a_restart(spark, scratch):
             q = start(spark, landing, units, f"{scratch}/{out}", f"{scratch}/ck_{out}", max_files_per_trigger=1)
             q.awaitTermination()
     expected_merge = register.register_merge(lines, units)
-    assert rows(spark.read.parquet(f"{scratch}/merged")) == rows(expected_merge)
+    assert rows(streams.read_merged(spark, f"{scratch}/merged", units)) == rows(expected_merge)
     expected_counts = departments.counts_by_department(lines, units)
     assert rows(spark.read.parquet(f"{scratch}/counts")) == rows(expected_counts)
