@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from regiscope.plans import departments as department_plans
 from regiscope.queries import departments, geography, registers
+from regiscope.sources import tables
 from support import tables_dir
 
 
@@ -40,7 +42,10 @@ def test_department_filter_reaches_the_scan(spark):
 
 
 def test_counts_read_only_needed_columns_once(spark):
-    df = departments.counts_by_department(spark, tables_dir("sf0.001"))
+    folder = tables_dir("sf0.001")
+    df = department_plans.counts_by_department(
+        tables.establishments(spark, folder), tables.legal_units(spark, folder)
+    )
     text = formatted(df)
     assert "ReadSchema: struct<siren:string,codeCommuneEtablissement:string>" in text
     assert text.count("establishments.parquet") == 1
