@@ -18,7 +18,7 @@ from regiscope.queries.sql import (
     with_ctes,
 )
 from regiscope.schemas import ACTIVITY, COMMUNE_CODE, LEGAL_CATEGORY, POSTAL_CODE
-from regiscope.session import new_run_dir
+from regiscope.session import new_run_dir, shared_dir
 from regiscope.sources import tables
 from regiscope.sources.csv import csv_scan, csv_sink
 
@@ -171,6 +171,17 @@ def _postal_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The postal-code top activities, checkpointed once in the shared folder.
+
+    The map queries aggregate these rows several times (label frequencies, the
+    rarity threshold, the colour bound); checkpointing the small ranked table
+    computes it once and cuts the lineage back to the registers.
+    """
+    shared_dir(spark)
+    return _postal_top(spark, tables_dir).checkpoint()
+
+
 def top_activities_by_postal_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent labelled activities per located postal code, with parsed coordinates.
 
@@ -226,7 +237,7 @@ def activity_map_points(
     spark: SparkSession, tables_dir: str, label: str | None = None
 ) -> DataFrame:
     """Points of the activity map, without rare activities, optionally for one activity."""
-    return plans.activity_map_points(_postal_top(spark, tables_dir), label)
+    return plans.activity_map_points(_map_rows(spark, tables_dir), label)
 
 
 MAP_CTE = (
@@ -257,7 +268,7 @@ ACTIVITY_MAP_OPTIONS_SQL = with_ctes(MERGED_CTE, GEO_CTE, POSTAL_TOP_CTE, MAP_CT
 
 def quantile_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upper bound of the map's colour scale over all points kept by the rarity filter."""
-    kept = counts.filter_frequent_values(_postal_top(spark, tables_dir), "label", 0.2)
+    kept = counts.filter_frequent_values(_map_rows(spark, tables_dir), "label", 0.2)
     return counts.quantile_domain(kept, "total", 0.8)
 
 
@@ -268,7 +279,7 @@ QUANTILE_DOMAIN_SQL = with_ctes(MERGED_CTE, GEO_CTE, POSTAL_TOP_CTE, MAP_CTE) +
 
 def approx_quantile_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated colour-scale bound from a quantile sketch instead of exact values."""
-    kept = counts.filter_frequent_values(_postal_top(spark, tables_dir), "label", 0.2)
+    kept = counts.filter_frequent_values(_map_rows(spark, tables_dir), "label", 0.2)
     return counts.approx_quantile_floor(kept, "total", 0.8, "intensity_max_estimate")
 
 
