@@ -22,7 +22,7 @@ from regiscope.operators.relational import EXACT_SUM_TYPE
 from regiscope.plans.register import merged_key_counts
 from regiscope.schemas import ACTIVITY, COMMUNE_CODE, POSTAL_CODE
 from regiscope.sources.extracts import keyed_directory_scan
-from regiscope.sources.storage import write_table
+from regiscope.sources.csv import csv_scan, csv_sink
 
 PREFIXED_ACTIVITY = "df1_" + ACTIVITY
 PREFIXED_COUNT = "df1_count"
@@ -289,5 +289,5 @@ def clean_activity_extract(
     )
     if output_path is None:
         return decoded
-    write_table(decoded, output_path)
-    return spark.read.schema(decoded.schema).parquet(output_path)
+    csv_sink(decoded, output_path, mode="overwrite")
+    return csv_scan(spark, output_path, schema=decoded.schema)

@@ -86,3 +86,26 @@ def test_streaming_merge_and_counts_survive_a_restart(spark, scratch):
     assert rows(streams.read_merged(spark, f"{scratch}/merged", units)) == rows(expected_merge)
     expected_counts = departments.counts_by_department(lines, units)
     assert rows(spark.read.parquet(f"{scratch}/counts")) == rows(expected_counts)
+
+
+def test_merge_job_reads_a_csv_delivery_like_parquet(spark, scratch):
+    from regiscope.sources.csv import csv_sink
+
+    folder = tables_dir("odd")
+    paths = {}
+    for name, sep in (("establishments", ","), ("legal_units", ","), ("commune_coordinates", ";")):
+        paths[name] = csv_sink(tables.read_table(spark, folder, name), f"{scratch}/in/{name}", files=3, sep=sep)
+    csv_delivery = jobs.Delivery(
+        paths["establishments"], paths["legal_units"], paths["commune_coordinates"], format="csv"
+    )
+    from_csv = jobs.run_merge_job(spark, csv_delivery, jobs.Store(f"{scratch}/csv"))
+    from_parquet = jobs.run_merge_job(spark, delivery(folder), jobs.Store(f"{scratch}/parquet"))
+
+    def empty_as_null(df):
+        # CSV cannot tell empty text from NULL, so both read back as NULL.
+        return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+    assert rows(empty_as_null(from_csv)) == rows(empty_as_null(from_parquet))
+    merged_csv = spark.read.parquet(jobs.Store(f"{scratch}/csv").merged)
+    merged_parquet = spark.read.parquet(jobs.Store(f"{scratch}/parquet").merged)
+    assert rows(empty_as_null(merged_csv)) == rows(empty_as_null(merged_parquet))

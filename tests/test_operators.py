@@ -212,3 +212,16 @@ def test_merged_key_counts_equal_row_level_counts(spark):
     slow = departments.counts_by_department_from_merged(register.register_merge(e, u))
     assert rows(fast) == rows(slow)
     assert rows(fast.repartition(7)) == rows(slow)
+
+
+def test_rename_positional_gives_display_names(spark):
+    df = spark.createDataFrame([("Société ", 3, "07")], "label string, total bigint, dpt string")
+    out = relational.rename_positional(df, ["Catégorie Juridique", "Total", "Departement"])
+    assert out.columns == ["Catégorie Juridique", "Total", "Departement"]
+    assert rows(out) == rows(df)
+
+
+def test_filter_code_prefix_literal_and_pattern(spark):
+    df = spark.createDataFrame([("2A004",), ("2a004",), ("2B001",), (None,), ("",), ("2A",)], "c string")
+    assert {r.c for r in relational.filter_code_prefix(df, "c", "2A").collect()} == {"2A004", "2A"}
+    assert {r.c for r in relational.filter_code_prefix(df, "c", "2[AB]", regex=True).collect()} == {"2A004", "2B001", "2A"}
