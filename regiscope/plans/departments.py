@@ -195,3 +195,43 @@ def unknown_codes(
         nomenclatures = F.array_join(F.array_sort(F.collect_set(NOMENCLATURE)), ",")
         aggs.insert(0, F.nullif(nomenclatures, F.lit("")).alias("nomenclatures"))
     return partial.groupBy(F.col(value).alias("code")).agg(*aggs)
+
+
+def department_profile(
+    establishments: DataFrame, legal_units: DataFrame, commune_code: str = COMMUNE_CODE
+) -> DataFrame:
+    """One row per department describing its merged establishments, in one pass.
+
+    Columns: dpt; establishments (merged lines); active (lines whose
+    administrative state is ``A``); head_offices (lines flagged as head office);
+    legal_units (distinct siren); first_processed and last_processed (range of
+    the lines' last-processing times).  Lines are pre-aggregated per (siren, dpt)
+    before the join, so a legal unit with many establishments adds one row.
+    """
+    lines = establishments.where(has_department(commune_code))
+    partial = (
+        lines.select(
+            SIREN,
+            department_expr(commune_code).alias(DEPARTMENT),
+            (F.col("etatAdministratifEtablissement") == "A").cast("int").alias("_active"),
+            (F.col("etablissementSiege") == "true").cast("int").alias("_head"),
+            F.col("dateDernierTraitementEtablissement").alias("_processed"),
+        )
+        .groupBy(SIREN, DEPARTMENT)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("_active").alias("active"),
+            F.sum("_head").alias("head"),
+            F.min("_processed").alias("first"),
+            F.max("_processed").alias("last"),
+        )
+        .join(legal_units.select(SIREN), on=SIREN, how="left_semi")
+    )
+    return partial.groupBy(DEPARTMENT).agg(
+        F.sum("n").cast("long").alias("establishments"),
+        F.coalesce(F.sum("active"), F.lit(0)).cast("long").alias("active"),
+        F.coalesce(F.sum("head"), F.lit(0)).cast("long").alias("head_offices"),
+        F.count(F.lit(1)).cast("long").alias("legal_units"),
+        F.min("first").alias("first_processed"),
+        F.max("last").alias("last_processed"),
+    )

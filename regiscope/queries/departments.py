@@ -241,3 +241,21 @@ UNKNOWN_ACTIVITY_CODES_SQL = with_ctes(MERGED_CTE) + (
 
 def department_extract_names() -> list[str]:
     return [extract_name(t, DEPARTMENT) for t in plans.DEPARTMENT_TARGETS]
+
+
+def department_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department: merged establishments, active ones, head offices, legal units, processing span."""
+    return plans.department_profile(
+        tables.establishments(spark, tables_dir), tables.legal_units(spark, tables_dir)
+    )
+
+
+DEPARTMENT_PROFILE_SQL = with_ctes(MERGED_CTE) + (
+    "SELECT dpt, CAST(count(*) AS BIGINT) AS establishments, "
+    "CAST(count(*) FILTER (WHERE etab_etatAdministratifEtablissement = 'A') AS BIGINT) AS active, "
+    "CAST(count(*) FILTER (WHERE etab_etablissementSiege = 'true') AS BIGINT) AS head_offices, "
+    "CAST(count(DISTINCT siren) AS BIGINT) AS legal_units, "
+    "min(etab_dateDernierTraitementEtablissement) AS first_processed, "
+    "max(etab_dateDernierTraitementEtablissement) AS last_processed "
+    "FROM merged WHERE dpt IS NOT NULL GROUP BY 1"
+)
