@@ -14,17 +14,29 @@ from pyspark.sql import functions as F
 
 from regiscope.operators.relational import prefix_columns
 
-# Row bound under which a reference table is shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Row bound under which a reference table is shipped to every executor
+# (a few tens of MB for the narrow coordinate and dictionary rows).
+BROADCAST_MAX_ROWS = 500_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bounded_by: DataFrame | None = None,
+) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Counting a Parquet reference table is answered from file footers, so the
-    check costs one small job.  Above the bound the frame is returned unmarked.
+    ``bounded_by`` names a table whose row count bounds that of ``df`` (for
+    example the table an aggregate or projection of ``df`` comes from); it is
+    checked instead, so the check stays a plain scan of a small table.  Above the
+    bound the frame is returned unmarked and the join is planned by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(bounded_by if bounded_by is not None else df, max_rows):
         return F.broadcast(df)
     return df
 

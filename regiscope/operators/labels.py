@@ -15,7 +15,9 @@ def filter_known_codes(
 
     A left-semi join keeps each row once whatever the dictionary holds.
     """
-    codes = bounded_broadcast(dictionary.select(F.col(code).alias("_known_code")))
+    codes = bounded_broadcast(
+        dictionary.select(F.col(code).alias("_known_code")), bounded_by=dictionary
+    )
     return df.join(codes, df[column] == codes["_known_code"], "left_semi")
 
 
@@ -32,7 +34,8 @@ def decode_labels(
     dictionary's codes are unique, so the inner join never repeats a row.
     """
     labels = bounded_broadcast(
-        dictionary.select(F.col(code).alias("_dict_code"), F.col(label).alias("_dict_label"))
+        dictionary.select(F.col(code).alias("_dict_code"), F.col(label).alias("_dict_label")),
+        bounded_by=dictionary,
     )
     joined = df.join(labels, df[column] == labels["_dict_code"], "inner")
     return joined.select(

@@ -183,7 +183,9 @@ def unknown_codes(
     Columns: code, [nomenclatures,] establishments, legal_units.
     """
     units = legal_units.where(F.col(value).isNotNull())
-    codes = bounded_broadcast(dictionary.select(F.col("code").alias("_dict_code")))
+    codes = bounded_broadcast(
+        dictionary.select(F.col("code").alias("_dict_code")), bounded_by=dictionary
+    )
     unknown_units = units.join(codes, units[value] == codes["_dict_code"], "left_anti")
     carried = [value] + ([NOMENCLATURE] if with_nomenclatures else [])
     partial = merged_key_counts(establishments, unknown_units, {}, carried)

@@ -54,7 +54,8 @@ def located_activity_counts(
     multiplicity = bounded_broadcast(
         coordinates.groupBy(F.col(POSTAL_CODE).alias("_code")).agg(
             F.count(F.lit(1)).alias("_m")
-        )
+        ),
+        bounded_by=coordinates,
     )
     lines = establishments.join(
         multiplicity.select("_code"),
@@ -82,7 +83,9 @@ def enrich_postal_counts(
 
     Columns: codes_postaux, df1_<activity>, df1_count, latitude, longitude (text).
     """
-    side = bounded_broadcast(coordinates.select(POSTAL_CODE, "latitude", "longitude"))
+    side = bounded_broadcast(
+        coordinates.select(POSTAL_CODE, "latitude", "longitude"), bounded_by=coordinates
+    )
     return (
         counts.select(
             POSTAL_CODE,
@@ -123,7 +126,7 @@ def top_activities_by_postal_code(
     longitudes sum to non-zero.  Columns: codes_postaux, label, total, latitude,
     longitude.
     """
-    points = bounded_broadcast(coordinate_points(coordinates))
+    points = bounded_broadcast(coordinate_points(coordinates), bounded_by=coordinates)
     repeated = counts.join(points, on=POSTAL_CODE)
     top = rank_postal_activities(repeated, activity, "count", n)
     decoded = decode_labels(top, activity, labels)
@@ -230,7 +233,7 @@ def true_activity_counts_by_postal_code(
     Repeated coordinate rows no longer multiply counts.  Columns: codes_postaux,
     activity, count, latitude, longitude (parsed values of the kept row).
     """
-    points = bounded_broadcast(deduplicated_coordinates(coordinates))
+    points = bounded_broadcast(deduplicated_coordinates(coordinates), bounded_by=coordinates)
     lines = establishments.join(
         points.select(F.col(POSTAL_CODE).alias("_code")),
         establishments[commune_code] == F.col("_code"),

@@ -99,8 +99,9 @@ def unmatched_commune_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     the few unmatched lines are counted and checked against the legal units.
     """
     e = tables.establishments(spark, tables_dir)
+    coordinates = tables.commune_coordinates(spark, tables_dir)
     codes = joins.bounded_broadcast(
-        tables.commune_coordinates(spark, tables_dir).select(F.col(POSTAL_CODE).alias("_code"))
+        coordinates.select(F.col(POSTAL_CODE).alias("_code")), bounded_by=coordinates
     )
     unmatched = e.join(codes, e[COMMUNE_CODE] == codes["_code"], "left_anti")
     partial = merged_key_counts(
