@@ -31,11 +31,14 @@ def parse_number(text: str | Column) -> Column:
     """Read text as a finite double, or NULL when it is not a plain decimal number.
 
     Unlike a bare cast, this rejects type suffixes (``1d``), hexadecimal forms,
-    ``NaN`` and ``Infinity``; overflowing values also give NULL.
+    ``NaN`` and ``Infinity``; overflowing values also give NULL.  The text is
+    tested once with a regular expression and cast once (the cast itself skips
+    the surrounding white space), keeping the expression cheap when Spark copies
+    it into pushed-down filters.
     """
-    digits = F.regexp_extract(_col(text), DECIMAL_TEXT, 1)
-    value = F.when(digits != "", digits.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    t = _col(text)
+    value = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_decimal_comma(text: str | Column) -> Column:
