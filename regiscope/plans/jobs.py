@@ -92,14 +92,23 @@ def merge_datasets_job(
     coordinates: DataFrame,
     store: Store,
     files: int | None = None,
+    hot_key_share: float | None = None,
 ) -> DataFrame:
     """Store the merged register and the located subset; return the stored subset.
 
     The register join runs once: the located subset is computed from the stored
     merged table (reading only the columns it needs), not by re-running the join.
-    ``files`` bounds the number of files of each output.
+    ``files`` bounds the number of files of each output.  With ``hot_key_share``,
+    legal units holding at least that share of the lines are joined apart by
+    broadcast (see ``register_merge_splitting_hot_keys``); otherwise adaptive
+    execution splits hot sirens inside the sort-merge join.
     """
-    merged = register.register_merge(establishments, legal_units)
+    if hot_key_share:
+        merged = register.register_merge_splitting_hot_keys(
+            establishments, legal_units, hot_key_share
+        )
+    else:
+        merged = register.register_merge(establishments, legal_units)
     write_table(merged, store.merged, files=files)
     stored = spark.read.schema(merged.schema).parquet(store.merged)
     located = register.geo_subset(stored, coordinates)
@@ -108,7 +117,11 @@ def merge_datasets_job(
 
 
 def run_merge_job(
-    spark: SparkSession, delivery: Delivery, store: Store, files: int | None = None
+    spark: SparkSession,
+    delivery: Delivery,
+    store: Store,
+    files: int | None = None,
+    hot_key_share: float | None = None,
 ) -> DataFrame:
     """The merge job's entry point: read the delivery with declared schemas, then merge."""
     return merge_datasets_job(
@@ -118,6 +131,7 @@ def run_merge_job(
         delivery.read(spark, "coordinates"),
         store,
         files,
+        hot_key_share,
     )
 
 
@@ -180,6 +194,7 @@ def daily_refresh(
     store: Store,
     activity_labels: DataFrame,
     files: int | None = None,
+    hot_key_share: float | None = None,
 ) -> DataFrame:
     """Replace the stored registers with a full delivery, then run both jobs.
 
@@ -193,7 +208,7 @@ def daily_refresh(
         stored[name] = spark.read.schema(schema).parquet(path)
     coordinates = delivery.read(spark, "coordinates")
     merge_datasets_job(
-        spark, stored["establishments"], stored["legal_units"], coordinates, store, files
+        spark, stored["establishments"], stored["legal_units"], coordinates, store, files, hot_key_share
     )
     return extract_counts_job(spark, store, coordinates, activity_labels)
 

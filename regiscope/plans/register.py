@@ -15,6 +15,7 @@ Two shapes of the merge are offered:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,52 @@ def register_merge(
     return merged.withColumn(department, department_code(prefix + commune_code))
 
 
+def heavy_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys that hold at least ``min_share`` of the rows of ``df``.
+
+    There can be at most ``1 / min_share`` such keys, which bounds the result
+    whatever the data.  One counting job sizes the threshold; the per-key counts
+    are partially aggregated in every task.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be in (0, 1]")
+    total = df.count()
+    threshold = max(1, math.ceil(min_share * total))
+    return (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= threshold)
+        .select(key)
+    )
+
+
+def register_merge_splitting_hot_keys(
+    establishments: DataFrame,
+    legal_units: DataFrame,
+    min_share: float = 0.01,
+    key: str = SIREN,
+    prefix: str = ESTABLISHMENT_PREFIX,
+    commune_code: str = COMMUNE_CODE,
+    department: str = DEPARTMENT,
+) -> DataFrame:
+    """The row-level merge with legal units holding many lines joined apart.
+
+    Sirens with at least ``min_share`` of all lines (at most ``1 / min_share``
+    of them) are found first.  Their lines are joined to their few legal units
+    by broadcast, so those lines are never shuffled and no task receives a hot
+    key's lines whole; all other lines go through the sort-merge join.  The
+    result equals ``register_merge``.  It costs one extra pass over the siren
+    column, in exchange for not depending on adaptive skew handling.
+    """
+    hot = F.broadcast(heavy_keys(establishments.select(key), key, min_share))
+    hot_units = F.broadcast(legal_units.join(hot, on=key, how="left_semi"))
+    hot_lines = establishments.join(hot, on=key, how="left_semi")
+    other_lines = establishments.join(hot, on=key, how="left_anti")
+    hot_merged = register_merge(hot_lines, hot_units, key, prefix, commune_code, department, None)
+    other_merged = register_merge(other_lines, legal_units, key, prefix, commune_code, department)
+    return hot_merged.unionByName(other_merged)
+
+
 def geo_subset(
     merged: DataFrame,
     coordinates: DataFrame,

@@ -109,3 +109,13 @@ def test_merge_job_reads_a_csv_delivery_like_parquet(spark, scratch):
     merged_csv = spark.read.parquet(jobs.Store(f"{scratch}/csv").merged)
     merged_parquet = spark.read.parquet(jobs.Store(f"{scratch}/parquet").merged)
     assert rows(empty_as_null(merged_csv)) == rows(empty_as_null(merged_parquet))
+
+
+def test_merge_job_with_hot_key_split_stores_the_same_tables(spark, scratch):
+    folder = tables_dir("odd")
+    plain = jobs.Store(f"{scratch}/plain")
+    split = jobs.Store(f"{scratch}/split")
+    jobs.run_merge_job(spark, delivery(folder), plain)
+    jobs.run_merge_job(spark, delivery(folder), split, hot_key_share=0.005)
+    assert rows(spark.read.parquet(split.merged)) == rows(spark.read.parquet(plain.merged))
+    assert rows(spark.read.parquet(split.located)) == rows(spark.read.parquet(plain.located))

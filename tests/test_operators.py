@@ -225,3 +225,17 @@ def test_filter_code_prefix_literal_and_pattern(spark):
     df = spark.createDataFrame([("2A004",), ("2a004",), ("2B001",), (None,), ("",), ("2A",)], "c string")
     assert {r.c for r in relational.filter_code_prefix(df, "c", "2A").collect()} == {"2A004", "2A"}
     assert {r.c for r in relational.filter_code_prefix(df, "c", "2[AB]", regex=True).collect()} == {"2A004", "2B001", "2A"}
+
+
+def test_hot_key_split_merge_equals_plain_merge(spark):
+    random.seed(23)
+    # Made-up register rows: one siren holds a third of the lines, one has no legal unit.
+    lines = [("1", f"c{i % 7}") for i in range(300)] + [(str(random.randint(2, 60)), None) for _ in range(600)]
+    lines += [("999", "x")] * 5
+    e = spark.createDataFrame(lines, "siren string, codeCommuneEtablissement string")
+    u = spark.createDataFrame([(str(i), f"cat{i % 3}") for i in range(1, 61)], "siren string, categorieJuridiqueUniteLegale string")
+    plain = register.register_merge(e, u)
+    split = register.register_merge_splitting_hot_keys(e, u, min_share=0.2)
+    assert split.columns == plain.columns
+    assert rows(split) == rows(plain)
+    assert [r.siren for r in register.heavy_keys(e, "siren", 0.2).collect()] == ["1"]
