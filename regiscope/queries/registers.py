@@ -147,15 +147,15 @@ def orphan_establishments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per siret with its siren, commune code and number of lines.  The
     anti-join runs first (adaptive execution splits a hot siren), then the few
-    orphan lines are grouped.
+    orphan lines are grouped.  Lines sharing a siret are copies of one line, so
+    grouping by (siret, siren, commune code) yields one row per siret and stays
+    a hash aggregation that combines copies inside each task.
     """
     e = tables.establishments(spark, tables_dir).select("siret", SIREN, COMMUNE_CODE)
     u = tables.legal_units(spark, tables_dir).select(SIREN)
     orphans = e.join(u, on=SIREN, how="left_anti")
-    return orphans.groupBy("siret").agg(
-        F.min(SIREN).alias(SIREN),
-        F.min(COMMUNE_CODE).alias(COMMUNE_CODE),
-        F.count(F.lit(1)).cast("long").alias("lines"),
+    return orphans.groupBy("siret", SIREN, COMMUNE_CODE).agg(
+        F.count(F.lit(1)).cast("long").alias("lines")
     )
 
 
