@@ -137,18 +137,14 @@ def filter_frequent_values(
     A value's frequency is its number of rows; q is the exact ``probability``
     quantile of the frequencies of the distinct non-NULL values.  Rows whose value
     has frequency strictly above q stay; NULL values drop, and when all
-    frequencies are equal nothing stays.  The frequency table is small (one row per
-    distinct value), so joining the one-row threshold to it costs nothing, and the
-    kept values join back with a left-semi join that adaptive execution broadcasts
-    once it has measured them.
+    frequencies are equal nothing stays.  The threshold is a scalar subquery over
+    the frequency table (one row per distinct value), which Spark evaluates once;
+    the kept values join back with a left-semi join that adaptive execution
+    broadcasts once it has measured them.
     """
     freq = value_frequencies(df, column)
-    threshold = freq.agg(exact_quantile_expr("count", probability).alias("_q"))
-    kept = (
-        freq.join(F.broadcast(threshold), how="cross")
-        .where(F.col("count") > F.col("_q"))
-        .select(F.col(column).alias("_kept_value"))
-    )
+    threshold = freq.agg(exact_quantile_expr("count", probability)).scalar()
+    kept = freq.where(F.col("count") > threshold).select(F.col(column).alias("_kept_value"))
     return df.join(kept, df[column] == kept["_kept_value"], "left_semi")
 
 

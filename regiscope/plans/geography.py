@@ -158,17 +158,18 @@ def activity_map_points(top_rows: DataFrame, label: str | None = None) -> DataFr
     frequencies drop; ``intensity_max`` (floor of the 0.8 quantile of totals over
     the kept rows, taken before any label is chosen) is attached to every row;
     ``weight`` maps the total onto point sizes; then an optional label slice.
+    The bound is a scalar subquery, evaluated once and attached as a constant.
     """
     kept = filter_frequent_values(top_rows, "label", 0.2)
-    bound = quantile_domain(kept, "total", 0.8)
-    points = kept.join(F.broadcast(bound), how="cross").select(
+    bound = quantile_domain(kept, "total", 0.8).scalar()
+    points = kept.select(
         POSTAL_CODE,
         "label",
         "total",
         "latitude",
         "longitude",
         scale_linear_clamped("total").alias("weight"),
-        "intensity_max",
+        bound.alias("intensity_max"),
     )
     if label is not None:
         points = points.where(F.col("label") == F.lit(label))
