@@ -40,3 +40,36 @@ def test_scale_linear_clamped(spark):
 def test_scale_equals_eight_times_total(spark, total):
     (got,) = values(spark, codes.scale_linear_clamped, [total], "bigint")
     assert math.isclose(got, 8 * min(total, 50))
+
+
+def python_parse(text):
+    """Plain-Python statement of the decimal-comma parsing rule."""
+    import re
+
+    if text is None:
+        return None
+    s = text.replace(",", ".")
+    if not re.fullmatch(r"[ \t\n\r\f\v]*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t\n\r\f\v]*", s):
+        return None
+    value = float(s)
+    return value if math.isfinite(value) else None
+
+
+def test_parse_decimal_comma_matches_plain_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.lists(st.text(alphabet="0123456789+-.,eE nN\tx", max_size=12), min_size=20, max_size=60)
+    seen = []
+
+    @settings(max_examples=15, deadline=None)
+    @given(texts)
+    def check(batch):
+        got = values(spark, codes.parse_decimal_comma, batch)
+        for text, value in zip(batch, got):
+            expected = python_parse(text)
+            assert (value is None and expected is None) or math.isclose(value, expected), (text, value, expected)
+        seen.extend(batch)
+
+    check()
+    assert seen
