@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiscope.session import shared_dir
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -35,15 +37,35 @@ def top_n_per_group(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
 
 
+# monotonically_increasing_id puts the partition index in the upper 31 bits and
+# the record number inside the partition in the lower 33 bits.
+PARTITION_BITS = 33
+
+
 def sorted_options(df: DataFrame, column: str, position: str = "position") -> DataFrame:
     """Distinct non-NULL values of ``column``, ascending by character code, with a 1-based position.
 
-    The distinct step runs distributed; only the distinct values (a selector's
-    options, bounded by the code domain) are numbered in one ordered window.
+    The numbering is distributed: the distinct values are range-partitioned and
+    sorted, ``monotonically_increasing_id`` tags each row with its partition index
+    and its place inside the partition, and the rows are checkpointed so those
+    tags are fixed.  Positions are then the place inside the partition plus the
+    number of values in earlier partitions, an offset table with one row per
+    partition.  No task ever holds all the values.
     """
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    w = Window.orderBy(F.col(column).asc())
-    return values.select(F.row_number().over(w).cast("int").alias(position), column)
+    tagged = values.orderBy(F.col(column).asc()).withColumn("_id", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
+    part = F.shiftright(F.col("_id"), PARTITION_BITS)
+    local = F.col("_id").bitwiseAND(F.lit((1 << PARTITION_BITS) - 1))
+    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: the running sum runs over the partition count only.
+    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    offsets = sizes.select("_part", before.alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), part == offsets["_part"])
+    return numbered.select(
+        (F.col("_offset") + local + 1).cast("int").alias(position), F.col(column)
+    )
 
 
 def ranked_slice(

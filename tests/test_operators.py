@@ -239,3 +239,13 @@ def test_hot_key_split_merge_equals_plain_merge(spark):
     assert split.columns == plain.columns
     assert rows(split) == rows(plain)
     assert [r.siren for r in register.heavy_keys(e, "siren", 0.2).collect()] == ["1"]
+
+
+def test_sorted_options_number_many_values_across_partitions(spark):
+    random.seed(29)
+    # Made-up labels with accents, case and trailing spaces, spread over partitions.
+    words = {f"{random.choice(['é', 'a', 'Z', 'z', ' '])}{random.randint(0, 10**6)}{random.choice(['', ' '])}" for _ in range(3000)}
+    df = spark.createDataFrame([(w,) for w in words] * 2, "label string").repartition(7)
+    got = [(r.position, r.label) for r in ranking.sorted_options(df, "label").collect()]
+    expected = list(enumerate(sorted(words, key=lambda w: w.encode("utf-8")), start=1))
+    assert sorted(got) == expected
