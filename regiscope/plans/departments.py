@@ -237,3 +237,50 @@ def department_profile(
         F.min("first").alias("first_processed"),
         F.max("last").alias("last_processed"),
     )
+
+
+def establishments_by_status(
+    establishments: DataFrame,
+    legal_units: DataFrame,
+    status: str = "etatAdministratifEtablissement",
+    value: str = LEGAL_CATEGORY,
+    commune_code: str = COMMUNE_CODE,
+) -> DataFrame:
+    """Merged establishments per (dpt, legal category, establishment state).
+
+    The state is an establishment column, so it joins the department in the
+    per-siren pre-count.  Columns: dpt, value, status, establishments.
+    """
+    partial = merged_key_counts(
+        establishments,
+        legal_units,
+        {DEPARTMENT: department_expr(commune_code), status: F.col(status)},
+        [value],
+        establishment_filter=has_department(commune_code),
+    )
+    return partial.groupBy(DEPARTMENT, value, status).agg(
+        F.sum("n").cast("long").alias("establishments")
+    )
+
+
+def activity_concentration(activity_counts: DataFrame) -> DataFrame:
+    """Each department's most frequent activity and its share of the department's establishments.
+
+    Input: (code, count, dpt) activity counts.  The top activity is the non-NULL
+    code with the highest count (ties to the smaller code), chosen as the minimum
+    of a (negated count, code) struct so it is an aggregate, not a window.
+    Columns: dpt, establishments, top_activity, top_count, top_share (rounded to
+    6 decimals).
+    """
+    best = F.min(F.when(F.col("code").isNotNull(), F.struct((-F.col("count")).alias("neg"), F.col("code").alias("code"))))
+    per_dpt = activity_counts.groupBy(DEPARTMENT).agg(
+        F.sum("count").cast("long").alias("establishments"), best.alias("_best")
+    )
+    top_count = (-F.col("_best.neg")).cast("long")
+    return per_dpt.select(
+        DEPARTMENT,
+        "establishments",
+        F.col("_best.code").alias("top_activity"),
+        top_count.alias("top_count"),
+        F.round(top_count / F.col("establishments"), 6).alias("top_share"),
+    )

@@ -259,3 +259,39 @@ DEPARTMENT_PROFILE_SQL = with_ctes(MERGED_CTE) + (
     "max(etab_dateDernierTraitementEtablissement) AS last_processed "
     "FROM merged WHERE dpt IS NOT NULL GROUP BY 1"
 )
+
+
+def establishments_by_status_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged establishments per department, legal category and establishment state (active or closed)."""
+    return plans.establishments_by_status(
+        tables.establishments(spark, tables_dir), tables.legal_units(spark, tables_dir)
+    )
+
+
+ESTABLISHMENTS_BY_STATUS_BY_DEPARTMENT_SQL = with_ctes(MERGED_CTE) + (
+    "SELECT dpt, categorieJuridiqueUniteLegale, etab_etatAdministratifEtablissement AS "
+    "etatAdministratifEtablissement, CAST(count(*) AS BIGINT) AS establishments "
+    "FROM merged WHERE dpt IS NOT NULL GROUP BY 1, 2, 3"
+)
+
+
+def activity_concentration_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each department's most frequent activity and the share of its establishments it holds."""
+    activity = plans.target_counts(_department_counts(spark, tables_dir), "activitePrincipaleUniteLegale")
+    return plans.activity_concentration(activity)
+
+
+CONCENTRATION_CTE = (
+    "a AS (SELECT * FROM dept_counts WHERE target = 'activitePrincipaleUniteLegale'), "
+    "tot AS (SELECT dpt, CAST(sum(count) AS BIGINT) AS establishments FROM a GROUP BY 1), "
+    "best AS (SELECT dpt, code, count, row_number() OVER (PARTITION BY dpt ORDER BY count DESC, code) "
+    "AS rn FROM a WHERE code IS NOT NULL)"
+)
+
+ACTIVITY_CONCENTRATION_BY_DEPARTMENT_SQL = with_ctes(
+    MERGED_CTE, DEPARTMENT_COUNTS_CTE, CONCENTRATION_CTE
+) + (
+    "SELECT t.dpt, t.establishments, b.code AS top_activity, b.count AS top_count, "
+    "round(b.count / t.establishments, 6) AS top_share FROM tot t "
+    "LEFT JOIN best b ON b.dpt = t.dpt AND b.rn = 1"
+)
