@@ -249,3 +249,33 @@ def test_sorted_options_number_many_values_across_partitions(spark):
     got = [(r.position, r.label) for r in ranking.sorted_options(df, "label").collect()]
     expected = list(enumerate(sorted(words, key=lambda w: w.encode("utf-8")), start=1))
     assert sorted(got) == expected
+
+
+def test_top_n_per_group_matches_brute_force(spark):
+    random.seed(31)
+    data = [
+        (random.choice(["07", "2A", "75", None]), random.choice([None, *"abcdefghijklmn"]), random.randint(1, 6))
+        for _ in range(500)
+    ]
+    df = spark.createDataFrame(data, "dpt string, code string, count bigint")
+    out = ranking.top_n_per_group(df, "dpt", [F.col("count").desc(), F.col("code").asc_nulls_last()], 3)
+    got = Counter(tuple(r) for r in out.collect())
+    expected = Counter()
+    for dpt in {d for d, _, _ in data if d is not None}:
+        group = [r for r in data if r[0] == dpt]
+        group.sort(key=lambda r: (-r[2], r[1] is None, r[1] or ""))
+        expected.update(group[:3])
+    assert got == expected
+
+
+def test_counts_multi_target_match_brute_force(spark):
+    random.seed(37)
+    data = [tuple(random.choice([None, "x", "y", "z"]) for _ in range(3)) for _ in range(400)]
+    df = spark.createDataFrame(data, "dpt string, t1 string, t2 string")
+    got = Counter({(r.target, r.code, r.dpt): r["count"] for r in counts.counts_multi_target(df, ["t1", "t2"], "dpt").collect()})
+    expected = Counter()
+    for dpt, t1, t2 in data:
+        if dpt is not None:
+            expected[("t1", t1, dpt)] += 1
+            expected[("t2", t2, dpt)] += 1
+    assert got == expected
