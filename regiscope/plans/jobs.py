@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from regiscope.plans import departments, geography, register
 from regiscope.schemas import COMMUNE_COORDINATES, DEPARTMENT, ESTABLISHMENTS, LEGAL_UNITS
-from regiscope.sources.csv import csv_scan, csv_sink
+from regiscope.sources.csv import csv_scan, csv_scan_declared, csv_sink
 from regiscope.sources.extracts import extract_sink
 from regiscope.sources.snapshot import snapshot_refresh
 from regiscope.sources.storage import write_table
@@ -40,7 +40,8 @@ class Delivery:
 
     ``format`` is ``"parquet"`` or ``"csv"`` (header CSV, every code text; the
     coordinate file is ``;``-separated).  Inputs are always read with the
-    declared schemas.
+    declared schemas; CSV columns are matched by header name, so a delivery
+    with more columns, or in another order, reads the same.
     """
 
     establishments: str
@@ -56,7 +57,7 @@ class Delivery:
             "coordinates": (self.coordinates, COMMUNE_COORDINATES, self.coordinates_sep),
         }[which]
         if self.format == "csv":
-            return csv_scan(spark, path, sep=sep, schema=schema)
+            return csv_scan_declared(spark, path, schema, sep=sep)
         return spark.read.schema(schema).parquet(path)
 
 

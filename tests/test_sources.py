@@ -103,3 +103,19 @@ def test_extract_sink_skips_empty_targets_and_writes_no_index(spark, scratch):
     assert rows(back.select("t1", F.col("count").cast("long"), "dpt")) == Counter({("x", 2, "07"): 1, (None, 1, "07"): 1})
     extracts.extract_sink(counts.limit(1), scratch, "dpt", ["t1"])
     assert csv.csv_scan(spark, written["t1_by_dpt"]).count() == 1
+
+
+def test_declared_csv_read_picks_columns_by_name(spark, scratch):
+    from pyspark.sql import types as T
+
+    path = os.path.join(scratch, "delivery.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up delivery: an extra column, another order, a bad timestamp.
+        fh.write("extra,when,code\nx,2021-03-04T05:06:07.123456Z,07\ny,not a time,2A\n")
+    schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("when", T.TimestampType())])
+    back = csv.csv_scan_declared(spark, path, schema)
+    assert back.columns == ["code", "when"]
+    got = {r.code: r.when for r in back.collect()}
+    assert got["2A"] is None and got["07"].microsecond == 123456
+    with pytest.raises(ValueError):
+        csv.csv_scan_declared(spark, path, T.StructType([T.StructField("absent", T.StringType())]))
