@@ -1,0 +1 @@
+"""Column expressions used by the workflows, all native Spark expressions."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the merge and of the department counts."""
