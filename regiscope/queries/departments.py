@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regiscope.operators import ranking
 from regiscope.operators.counts import counts_multi_target as stacked_counts
+from regiscope.plans import delivery
 from regiscope.plans import departments as plans
 from regiscope.plans.register import department_expr, has_department, merged_key_counts
 from regiscope.queries.sql import (
@@ -295,3 +296,8 @@ ACTIVITY_CONCENTRATION_BY_DEPARTMENT_SQL = with_ctes(
     "round(b.count / t.establishments, 6) AS top_share FROM tot t "
     "LEFT JOIN best b ON b.dpt = t.dpt AND b.rn = 1"
 )
+
+
+def late_lines_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishment lines per department and how many arrived at least 30 days late in the delivery order."""
+    return delivery.late_lines_by_department(tables.establishments(spark, tables_dir))

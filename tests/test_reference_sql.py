@@ -27,6 +27,7 @@ def test_query_matches_reference_sql(spark, module, name, folder):
 
 
 APPROXIMATE = {"approx_distinct_legal_units_by_department", "approx_quantile_domain"}
+ORDER_DEPENDENT = {"late_lines_by_department"}
 
 
 def test_every_query_has_reference_sql_or_is_approximate():
@@ -37,7 +38,7 @@ def test_every_query_has_reference_sql_or_is_approximate():
             params = list(inspect.signature(fn).parameters)
             if params[:2] != ["spark", "tables_dir"]:
                 continue
-            assert hasattr(module, name.upper() + "_SQL") or name in APPROXIMATE, name
+            assert hasattr(module, name.upper() + "_SQL") or name in APPROXIMATE | ORDER_DEPENDENT, name
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
