@@ -25,14 +25,16 @@ BLOCK_ROWS = 1_000_000
 
 
 def delivery_order(establishments: DataFrame) -> DataFrame:
-    """The lines with their delivery position (file path, row index in the file).
+    """The lines with their delivery position: file path and row index in the file.
 
-    ``establishments`` must be a plain file scan, so that Spark can expose the
-    hidden ``_metadata`` columns of each line.
+    ``_file_key`` is a 64-bit hash of the path, so that per-line shuffles carry
+    eight bytes instead of the path.  ``establishments`` must be a plain file
+    scan, so that Spark can expose the hidden ``_metadata`` columns of each line.
     """
     return establishments.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
+        F.xxhash64(F.col("_metadata.file_path")).alias("_file_key"),
         F.col("_metadata.row_index").alias("_row"),
     )
 
@@ -42,20 +44,26 @@ def previous_latest(
 ) -> DataFrame:
     """Adds ``_previous_latest``: the maximum of ``value`` over all earlier lines.
 
-    ``ordered`` carries ``_file`` and ``_row``.  Each window holds at most
-    ``block_rows`` lines; the carried maximum of earlier blocks runs over one
-    row per block.
+    ``ordered`` comes from ``delivery_order``.  Each window holds at most
+    ``block_rows`` lines of one file; the carried maximum of earlier blocks
+    (files in path order, blocks in row order) runs over one row per block.
     """
     blocks = ordered.withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
-    in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(
+    in_block = Window.partitionBy("_file_key", "_block").orderBy("_row").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    local = blocks.withColumn("_local_latest", F.max(value).over(in_block))
-    block_max = blocks.groupBy("_file", "_block").agg(F.max(value).alias("_block_max"))
+    local = blocks.drop("_file").withColumn("_local_latest", F.max(value).over(in_block))
+    block_max = blocks.groupBy("_file_key", "_block").agg(
+        F.max(value).alias("_block_max"), F.min("_file").alias("_file")
+    )
     # One row per block: the running maximum below runs over the block count only.
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_max.select("_file", "_block", F.max("_block_max").over(earlier).alias("_carry"))
-    joined = local.join(F.broadcast(carry), ["_file", "_block"])
+    carry = block_max.select(
+        "_file_key", "_block", F.max("_block_max").over(earlier).alias("_carry")
+    )
+    # About one row per block or file: adaptive execution broadcasts it once it
+    # has measured its size, otherwise the join is a shuffle join.
+    joined = local.join(carry, ["_file_key", "_block"])
     return joined.withColumn("_previous_latest", F.greatest("_local_latest", "_carry")).drop(
         "_local_latest", "_carry", "_block"
     )
