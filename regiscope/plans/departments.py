@@ -284,3 +284,29 @@ def activity_concentration(activity_counts: DataFrame) -> DataFrame:
         top_count.alias("top_count"),
         F.round(top_count / F.col("establishments"), 6).alias("top_share"),
     )
+
+
+def size_bands_by_department(
+    establishments: DataFrame,
+    legal_units: DataFrame,
+    band: str = "trancheEffectifsUniteLegale",
+    commune_code: str = COMMUNE_CODE,
+) -> DataFrame:
+    """Merged establishments and distinct legal units per department and head-count band.
+
+    The band is a legal-unit column (NULL is a band of its own).  After the
+    per-(siren, dpt) pre-count each row is one legal unit in one department, so
+    counting rows gives distinct legal units.  Columns: dpt, band, establishments,
+    legal_units.
+    """
+    partial = merged_key_counts(
+        establishments,
+        legal_units,
+        {DEPARTMENT: department_expr(commune_code)},
+        [band],
+        establishment_filter=has_department(commune_code),
+    )
+    return partial.groupBy(DEPARTMENT, band).agg(
+        F.sum("n").cast("long").alias("establishments"),
+        F.count(F.lit(1)).cast("long").alias("legal_units"),
+    )

@@ -301,3 +301,16 @@ ACTIVITY_CONCENTRATION_BY_DEPARTMENT_SQL = with_ctes(
 def late_lines_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Establishment lines per department and how many arrived at least 30 days late in the delivery order."""
     return delivery.late_lines_by_department(tables.establishments(spark, tables_dir))
+
+
+def legal_unit_size_bands_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged establishments and distinct legal units per department and legal-unit head-count band."""
+    return plans.size_bands_by_department(
+        tables.establishments(spark, tables_dir), tables.legal_units(spark, tables_dir)
+    )
+
+
+LEGAL_UNIT_SIZE_BANDS_BY_DEPARTMENT_SQL = with_ctes(MERGED_CTE) + (
+    "SELECT dpt, trancheEffectifsUniteLegale, CAST(count(*) AS BIGINT) AS establishments, "
+    "CAST(count(DISTINCT siren) AS BIGINT) AS legal_units FROM merged WHERE dpt IS NOT NULL GROUP BY 1, 2"
+)
