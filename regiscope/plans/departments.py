@@ -310,3 +310,70 @@ def size_bands_by_department(
         F.sum("n").cast("long").alias("establishments"),
         F.count(F.lit(1)).cast("long").alias("legal_units"),
     )
+
+
+def creations_by_year(
+    establishments: DataFrame,
+    legal_units: DataFrame,
+    created: str = "dateCreationEtablissement",
+    state: str = "etatAdministratifEtablissement",
+    commune_code: str = COMMUNE_CODE,
+) -> DataFrame:
+    """Merged establishments per department and creation year, and how many are still active.
+
+    The year is the first four characters of a ``YYYY-MM-DD`` creation date (NULL
+    when the date is missing or not of that form).  Columns: dpt, year,
+    establishments, active.
+    """
+    date = F.col(created)
+    year = F.when(date.rlike("^[0-9]{4}-"), F.substring(date, 1, 4))
+    partial = merged_key_counts(
+        establishments,
+        legal_units,
+        {
+            DEPARTMENT: department_expr(commune_code),
+            "year": year,
+            "_active": (F.col(state) == "A").cast("int"),
+        },
+        establishment_filter=has_department(commune_code),
+    )
+    return partial.groupBy(DEPARTMENT, "year").agg(
+        F.sum("n").cast("long").alias("establishments"),
+        F.coalesce(F.sum(F.col("n") * F.col("_active")), F.lit(0)).cast("long").alias("active"),
+    )
+
+
+def closure_rate_by_activity(
+    establishments: DataFrame,
+    legal_units: DataFrame,
+    labels: DataFrame,
+    activity: str = ACTIVITY,
+    state: str = "etatAdministratifEtablissement",
+) -> DataFrame:
+    """Closed establishments per activity code of their legal unit, with the code's label.
+
+    A line is closed when its administrative state is ``F``.  NULL activity codes
+    are left out; unknown codes keep a NULL label.  Columns: code, label, lines,
+    closed, closed_share (rounded to 6 decimals).
+    """
+    partial = merged_key_counts(
+        establishments,
+        legal_units,
+        {"_closed": (F.col(state) == "F").cast("int")},
+        [activity],
+        unit_filter=F.col(activity).isNotNull(),
+    )
+    per_code = partial.groupBy(F.col(activity).alias("code")).agg(
+        F.sum("n").cast("long").alias("lines"),
+        F.coalesce(F.sum(F.col("n") * F.col("_closed")), F.lit(0)).cast("long").alias("closed"),
+    )
+    named = bounded_broadcast(
+        labels.select(F.col("code").alias("_code"), F.col("label")), bounded_by=labels
+    )
+    return per_code.join(named, per_code["code"] == named["_code"], "left").select(
+        "code",
+        "label",
+        "lines",
+        "closed",
+        F.round(F.col("closed") / F.col("lines"), 6).alias("closed_share"),
+    )

@@ -314,3 +314,40 @@ LEGAL_UNIT_SIZE_BANDS_BY_DEPARTMENT_SQL = with_ctes(MERGED_CTE) + (
     "SELECT dpt, trancheEffectifsUniteLegale, CAST(count(*) AS BIGINT) AS establishments, "
     "CAST(count(DISTINCT siren) AS BIGINT) AS legal_units FROM merged WHERE dpt IS NOT NULL GROUP BY 1, 2"
 )
+
+
+def creations_by_year_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged establishments per department and creation year, with how many are still active."""
+    return plans.creations_by_year(
+        tables.establishments(spark, tables_dir), tables.legal_units(spark, tables_dir)
+    )
+
+
+CREATIONS_BY_YEAR_BY_DEPARTMENT_SQL = with_ctes(MERGED_CTE) + (
+    "SELECT dpt, CASE WHEN regexp_matches(etab_dateCreationEtablissement, '^[0-9]{4}-') "
+    "THEN substr(etab_dateCreationEtablissement, 1, 4) END AS year, "
+    "CAST(count(*) AS BIGINT) AS establishments, "
+    "CAST(count(*) FILTER (WHERE etab_etatAdministratifEtablissement = 'A') AS BIGINT) AS active "
+    "FROM merged WHERE dpt IS NOT NULL GROUP BY 1, 2"
+)
+
+
+def closure_rate_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, closed lines and closed share per activity code of the legal unit, with its label."""
+    return plans.closure_rate_by_activity(
+        tables.establishments(spark, tables_dir),
+        tables.legal_units(spark, tables_dir),
+        tables.activity_labels(spark, tables_dir),
+    )
+
+
+CLOSURE_CTE = (
+    "c AS (SELECT activitePrincipaleUniteLegale AS code, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count(*) FILTER (WHERE etab_etatAdministratifEtablissement = 'F') AS BIGINT) AS closed "
+    "FROM merged WHERE activitePrincipaleUniteLegale IS NOT NULL GROUP BY 1)"
+)
+
+CLOSURE_RATE_BY_ACTIVITY_SQL = with_ctes(MERGED_CTE, CLOSURE_CTE) + (
+    "SELECT c.code, l.label, c.lines, c.closed, round(c.closed / c.lines, 6) AS closed_share "
+    "FROM c LEFT JOIN activity_labels l ON l.code = c.code"
+)
