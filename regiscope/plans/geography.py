@@ -267,6 +267,7 @@ def clean_activity_extract(
     output_path: str | None = None,
     n: int = 10,
     key: str = "dpt",
+    null_value: str | None = None,
 ) -> DataFrame:
     """Combine stored per-department postal count parts into one labelled top-ten table.
 
@@ -278,7 +279,9 @@ def clean_activity_extract(
     (replacing an earlier one) and returned from storage.  Columns: dpt,
     codes_postaux, label, total, latitude, longitude.
     """
-    parts = keyed_directory_scan(spark, parts_root, key, schema=ENRICHED_PART_SCHEMA)
+    parts = keyed_directory_scan(
+        spark, parts_root, key, schema=ENRICHED_PART_SCHEMA, null_value=null_value
+    )
     rows = parts.select(
         key,
         POSTAL_CODE,

@@ -91,13 +91,15 @@ def keyed_directory_scan(
     schema: T.StructType | None = None,
     sep: str = ",",
     pattern: str = "*.csv",
+    null_value: str | None = None,
 ) -> DataFrame:
     """Read every CSV part file in every sub-folder of ``root``, tagged with its folder.
 
     The key is the name of the folder holding the file (for ``name=value``
     folders, the value), always text.  Files are listed recursively, so folders
     with several part files are read whole and no partition type inference can
-    turn ``07`` into 7.
+    turn ``07`` into 7.  ``null_value`` is the NULL marker the parts were
+    written with, if any (see ``csv_sink``).
     """
     reader = (
         spark.read.options(**CSV_OPTIONS)
@@ -105,6 +107,8 @@ def keyed_directory_scan(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
     )
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(root)

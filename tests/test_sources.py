@@ -119,3 +119,13 @@ def test_declared_csv_read_picks_columns_by_name(spark, scratch):
     assert got["2A"] is None and got["07"].microsecond == 123456
     with pytest.raises(ValueError):
         csv.csv_scan_declared(spark, path, T.StructType([T.StructField("absent", T.StringType())]))
+
+
+def test_null_marker_keeps_null_and_empty_text_apart(spark, scratch):
+    df = spark.createDataFrame([("a", ""), ("b", None), ("c", " ")], "k string, v string")
+    path = csv.csv_sink(df, f"{scratch}/marked", null_value=csv.NULL_MARKER)
+    assert rows(csv.csv_scan(spark, path, null_value=csv.NULL_MARKER)) == rows(df)
+    os.makedirs(f"{scratch}/parts", exist_ok=True)
+    keyed = csv.csv_sink(df, f"{scratch}/parts/07", null_value=csv.NULL_MARKER)
+    back = extracts.keyed_directory_scan(spark, f"{scratch}/parts", null_value=csv.NULL_MARKER)
+    assert rows(back.select("k", "v")) == rows(df) and keyed
