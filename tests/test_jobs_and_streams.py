@@ -119,3 +119,23 @@ def test_merge_job_with_hot_key_split_stores_the_same_tables(spark, scratch):
     jobs.run_merge_job(spark, delivery(folder), split, hot_key_share=0.005)
     assert rows(spark.read.parquet(split.merged)) == rows(spark.read.parquet(plain.merged))
     assert rows(spark.read.parquet(split.located)) == rows(spark.read.parquet(plain.located))
+
+
+def test_command_line_runs_the_jobs(spark, scratch, capsys):
+    from regiscope.__main__ import main
+    from regiscope.sources.csv import csv_sink
+
+    folder = tables_dir("sf0.001")
+    labels = tables.activity_labels(spark, folder)
+    as_object = labels.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("code", "label")))).alias("value"))
+    as_object.coalesce(1).write.text(f"{scratch}/activities.json")
+    coords = csv_sink(tables.commune_coordinates(spark, folder), f"{scratch}/communes", sep=";")
+    common = ["--store", f"{scratch}/store", "--coordinates", coords, "--format", "csv"]
+    inputs = []
+    for name, flag in (("establishments", "--establishments"), ("legal_units", "--legal-units")):
+        inputs += [flag, csv_sink(tables.read_table(spark, folder, name), f"{scratch}/{name}")]
+    assert main(["refresh", *common, *inputs, "--activity-labels", f"{scratch}/activities.json"]) == 0
+    first = capsys.readouterr().out.strip().splitlines()
+    assert len(first) == 3
+    assert main(["counts", *common, "--activity-labels", f"{scratch}/activities.json"]) == 0
+    assert capsys.readouterr().out.strip().splitlines() == first
