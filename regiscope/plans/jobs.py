@@ -110,10 +110,10 @@ def merge_datasets_job(
         )
     else:
         merged = register.register_merge(establishments, legal_units)
-    write_table(merged, store.merged, files=files)
+    write_table(merged, store.merged, files=files, mode="overwrite")
     stored = spark.read.schema(merged.schema).parquet(store.merged)
     located = register.geo_subset(stored, coordinates)
-    write_table(located, store.located, files=files)
+    write_table(located, store.located, files=files, mode="overwrite")
     return spark.read.schema(located.schema).parquet(store.located)
 
 

@@ -11,11 +11,14 @@ def write_table(
     df: DataFrame,
     path: str,
     files: int | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] | None = None,
 ) -> str:
     """Write ``df`` as Parquet and return the path.
 
+    An existing path is an error unless the caller asks for ``mode="overwrite"``
+    (the scheduled jobs do, since replacing their tables is their purpose).
+
     ``files`` bounds the number of output files with ``repartition`` (a shuffle),
     not ``coalesce``, so the stages that compute the rows keep their full
     parallelism and only the final write is narrowed.  Without it every task
