@@ -117,14 +117,18 @@ def geo_subset(
     left_key: str = MERGED_COMMUNE_CODE,
     right_key: str = POSTAL_CODE,
     columns: Sequence[str] = GEO_COLUMNS,
+    how: str = "inner",
 ) -> DataFrame:
     """Merged rows paired with every coordinate row whose postal code equals their commune code.
 
-    A code matching m coordinate rows gives m rows; unmatched rows drop.  The
-    coordinate file has a fixed size, so it is broadcast (after a size check)
-    and the large side is never shuffled for this join.
+    A code matching m coordinate rows gives m rows; unmatched rows drop (with
+    ``how="left"`` they stay, with NULL coordinates).  The coordinate file has a
+    fixed size, so it is broadcast (after a size check) and the large side is
+    never shuffled for this join.
     """
-    joined = join_on_expression(merged, bounded_broadcast(coordinates), left_key, right_key)
+    joined = join_on_expression(
+        merged, bounded_broadcast(coordinates), left_key, right_key, how=how
+    )
     return joined.select(*columns)
 
 

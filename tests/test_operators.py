@@ -279,3 +279,14 @@ def test_counts_multi_target_match_brute_force(spark):
             expected[("t1", t1, dpt)] += 1
             expected[("t2", t2, dpt)] += 1
     assert got == expected
+
+
+def test_geo_subset_can_keep_unlocated_rows(spark):
+    merged = spark.createDataFrame(
+        [("5499", "10.10Z", "75001"), ("1000", None, "99999")],
+        "categorieJuridiqueUniteLegale string, activitePrincipaleUniteLegale string, etab_codeCommuneEtablissement string",
+    )
+    coords = spark.createDataFrame([("75001", "48,8", "2,3")], "codes_postaux string, latitude string, longitude string")
+    assert register.geo_subset(merged, coords).count() == 1
+    kept = register.geo_subset(merged, coords, how="left")
+    assert rows(kept) == Counter({("5499", "10.10Z", "48,8", "2,3", "75001"): 1, ("1000", None, None, None, None): 1})
