@@ -54,7 +54,8 @@ def normalize_code(code: str | Column) -> Column:
     """Write a numeric code as a plain integer so it matches dictionary keys.
 
     ``5499.0`` gives ``5499`` and ``0100`` gives ``100`` (the integer part, in
-    plain decimal); NULL or text that is not a number gives NULL.
+    plain decimal); NULL or text that is not a number gives NULL, and so does a
+    number outside the 64-bit integer range (codes are a few digits long).
     """
     return parse_number(code).try_cast("long").cast("string")
 

@@ -73,3 +73,24 @@ def test_parse_decimal_comma_matches_plain_python(spark):
 
     check()
     assert seen
+
+
+def test_normalize_code_matches_plain_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def expected(text):
+        if python_parse(text.replace(",", "#")) is None:
+            return None
+        value = int(float(text))
+        return str(value) if abs(value) < 2**63 else None
+
+    texts = st.lists(st.text(alphabet="0123456789+-. eE", max_size=8), min_size=20, max_size=60)
+
+    @settings(max_examples=10, deadline=None)
+    @given(texts)
+    def check(batch):
+        got = values(spark, codes.normalize_code, batch)
+        assert got == [expected(t) for t in batch]
+
+    check()

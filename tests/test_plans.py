@@ -49,3 +49,12 @@ def test_counts_read_only_needed_columns_once(spark):
     text = formatted(df)
     assert "ReadSchema: struct<siren:string,codeCommuneEtablissement:string>" in text
     assert text.count("establishments.parquet") == 1
+
+
+def test_row_level_merge_is_a_sort_merge_join(spark):
+    from regiscope.plans import register
+
+    folder = tables_dir("sf0.001")
+    merged = register.register_merge(tables.establishments(spark, folder), tables.legal_units(spark, folder))
+    text = formatted(merged)
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
