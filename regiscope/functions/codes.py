@@ -10,8 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point (or a
-# leading point), optional exponent, surrounded by optional white space.
-DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# leading point), optional exponent.
+DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
+# White space allowed around a number: every character Python's str.isspace()
+# accepts (ASCII separators, NEL, no-break space and the other Unicode spaces).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -31,12 +39,12 @@ def parse_number(text: str | Column) -> Column:
     """Read text as a finite double, or NULL when it is not a plain decimal number.
 
     Unlike a bare cast, this rejects type suffixes (``1d``), hexadecimal forms,
-    ``NaN`` and ``Infinity``; overflowing values also give NULL.  The text is
-    tested once with a regular expression and cast once (the cast itself skips
-    the surrounding white space), keeping the expression cheap when Spark copies
-    it into pushed-down filters.
+    ``NaN`` and ``Infinity``; overflowing values also give NULL.  Surrounding
+    white space, no-break spaces included, is trimmed first; the text is then
+    tested once with a regular expression and cast once, keeping the expression
+    cheap when Spark copies it into pushed-down filters.
     """
-    t = _col(text)
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     value = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 

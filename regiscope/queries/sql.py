@@ -6,6 +6,8 @@ query returns; the test suite runs them with DuckDB and compares results.
 
 from __future__ import annotations
 
+from regiscope.functions.codes import WHITE_SPACE
+
 ESTABLISHMENT_COLUMNS = [
     "nic",
     "siret",
@@ -34,12 +36,14 @@ UNIT_COLUMNS = [
     "dateDernierTraitementUniteLegale",
 ]
 
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+DECIMAL_PATTERN = r"^([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$"
+
 
 
 def parse_number_sql(expr: str) -> str:
     """A finite double read from text, else NULL."""
-    value = f"TRY_CAST(NULLIF(regexp_extract({expr}, '{DECIMAL_PATTERN}', 1), '') AS DOUBLE)"
+    trimmed = f"trim({expr}, '{WHITE_SPACE}')"
+    value = f"TRY_CAST(NULLIF(regexp_extract({trimmed}, '{DECIMAL_PATTERN}', 1), '') AS DOUBLE)"
     return f"(CASE WHEN isfinite({value}) THEN {value} END)"
 
 

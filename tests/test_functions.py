@@ -48,8 +48,8 @@ def python_parse(text):
 
     if text is None:
         return None
-    s = text.replace(",", ".")
-    if not re.fullmatch(r"[ \t\n\r\f\v]*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t\n\r\f\v]*", s):
+    s = text.replace(",", ".").strip()
+    if not re.fullmatch(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", s):
         return None
     value = float(s)
     return value if math.isfinite(value) else None
@@ -59,7 +59,7 @@ def test_parse_decimal_comma_matches_plain_python(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
-    texts = st.lists(st.text(alphabet="0123456789+-.,eE nN\tx", max_size=12), min_size=20, max_size=60)
+    texts = st.lists(st.text(alphabet="0123456789+-.,eE nN\tx\xa0\u202f", max_size=12), min_size=20, max_size=60)
     seen = []
 
     @settings(max_examples=15, deadline=None)
