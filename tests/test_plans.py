@@ -58,3 +58,35 @@ def test_row_level_merge_is_a_sort_merge_join(spark):
     merged = register.register_merge(tables.establishments(spark, folder), tables.legal_units(spark, folder))
     text = formatted(merged)
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from regiscope.operators import joins
+
+    big = spark.range(50).selectExpr("CAST(id AS STRING) AS k")
+    small = spark.createDataFrame([("1", "a"), ("2", "b")], "k string, v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = formatted(big.join(joins.bounded_broadcast(small, max_rows=10), "k"))
+        beyond = formatted(big.join(joins.bounded_broadcast(small, max_rows=1), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond
+
+
+def test_hot_key_split_broadcasts_only_the_hot_part(spark):
+    from regiscope.plans import register
+
+    folder = tables_dir("odd")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = register.register_merge_splitting_hot_keys(
+            tables.establishments(spark, folder), tables.legal_units(spark, folder), 0.01
+        )
+        text = formatted(merged)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" in text
