@@ -53,8 +53,10 @@ def previous_latest(
         Window.unboundedPreceding, -1
     )
     local = blocks.drop("_file").withColumn("_local_latest", F.max(value).over(in_block))
-    block_max = blocks.groupBy("_file_key", "_block").agg(
-        F.max(value).alias("_block_max"), F.min("_file").alias("_file")
+    # The path is constant for a path hash, so grouping by it too keeps this a
+    # hash aggregation (partial per task, one row per block afterwards).
+    block_max = blocks.groupBy("_file_key", "_block", "_file").agg(
+        F.max(value).alias("_block_max")
     )
     # One row per block: the running maximum below runs over the block count only.
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
