@@ -56,8 +56,7 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
-def run(spark: SparkSession, argv: list[str]) -> DataFrame | None:
-    args = parser().parse_args(argv)
+def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     store = jobs.Store(args.store)
     delivery = jobs.Delivery(
         getattr(args, "establishments", ""),
@@ -76,8 +75,9 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame | None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    args = parser().parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session("regiscope-jobs")
-    summary = run(spark, sys.argv[1:] if argv is None else argv)
+    summary = run(spark, args)
     if summary is not None:
         for row in summary.orderBy("extract").toLocalIterator():
             print(json.dumps(row.asDict()))
