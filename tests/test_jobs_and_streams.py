@@ -139,3 +139,16 @@ def test_command_line_runs_the_jobs(spark, scratch, capsys):
     assert len(first) == 3
     assert main(["counts", *common, "--activity-labels", f"{scratch}/activities.json"]) == 0
     assert capsys.readouterr().out.strip().splitlines() == first
+
+
+def test_count_job_writes_nothing_for_an_empty_extract(spark, scratch):
+    folder = tables_dir("sf0.001")
+    store = jobs.Store(scratch)
+    jobs.run_merge_job(spark, delivery(folder), store)
+    no_labels = spark.createDataFrame([], "code string, label string")
+    summary = jobs.extract_counts_job(spark, store, tables.commune_coordinates(spark, folder), no_labels)
+    assert {r.extract for r in summary.collect()} == {
+        "categorieJuridiqueUniteLegale_by_dpt",
+        "activitePrincipaleUniteLegale_by_dpt",
+    }
+    assert not os.path.exists(f"{store.extracts}/{jobs.POSTAL_EXTRACT}")
