@@ -17,6 +17,9 @@ Layout:
 * ``plans``     -- the register workflows composed from the operators.
 * ``streaming`` -- the same workflows fed by Structured Streaming.
 * ``queries``   -- one function per named query, ``f(spark, tables_dir)``.
+
+``python -m regiscope`` runs the scheduled jobs (refresh, merge, counts) from
+the command line.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming", "queries"]
