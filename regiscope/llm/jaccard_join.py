@@ -15,10 +15,11 @@ left in different components.  No link between components is lost, and no pair i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiscope.llm.components import connected_components
@@ -29,6 +30,10 @@ from regiscope.llm.staging import staged, text_chunks
 WORD_SLOTS = 1 << 18
 #: Parts into which the suffix filter splits a set by hash.
 PARTS = 256
+#: Hash slots for the ids of documents whose texts are needed; a task gets at most this many.
+ID_SLOTS = 1 << 20
+#: Texts with one n-gram that are compared in one piece.
+BLOCK_TEXTS = 4096
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
@@ -146,29 +151,42 @@ def grouped_by_gram(postings: DataFrame) -> DataFrame:
     )
 
 
-def may_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Length and suffix filters on (a, b): the sizes and the part counts bound what two sets can share."""
+def could_share(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Suffix filter: whether sets with the part counts ``x`` and ``y``, of ``sizes`` together, may link."""
+    share = np.minimum(x, y).sum(axis=-1, dtype=np.int64)
+    return (np.maximum(x, y) == 255).any(axis=-1) | (100 * share >= percent * (sizes - share))
+
+
+def part_counts(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PARTS)
+
+
+def may_reach(pairs: DataFrame, stats: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) left by the length and suffix filters."""
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
-                x, y = (
-                    np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8).reshape(-1, PARTS)
-                    for c in ("parts_a", "parts_b")
-                )
-                n = part.column("n_a").to_numpy() + part.column("n_b").to_numpy()
-                share = np.minimum(x, y).sum(axis=1, dtype=np.int64)
-                full = (np.maximum(x, y) == 255).any(axis=1)
-                keep = full | (100 * share >= percent * (n - share))
-                yield part.select(["a", "b"]).filter(pa.array(keep))
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            keep = could_share(part_counts(batch.column("parts_a")), part_counts(batch.column("parts_b")), sizes, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     def side(c: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("parts").alias(f"parts_{c}"))
+        return stats.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("parts").alias(f"parts_{c}"))
 
     sized = pairs.join(side("a"), "a").join(side("b"), "b")
-    sized = sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    return sized.mapInArrow(bounded, "a long, b long")
+    return sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).mapInArrow(bounded, "a long, b long")
+
+
+def texts_of(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The documents that ``pairs`` may name, found without moving the other texts.
+
+    The ids are reduced to at most ID_SLOTS hash slots, which every task gets.  Some other documents
+    fall into the same slots; the join that follows drops them.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    slots = staged(ids.select(slot.alias("slot")).distinct(), "slots")
+    return staged(documents.join(F.broadcast(slots), slot == F.col("slot"), "left_semi"), "texts")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -192,29 +210,66 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return named.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def pairs_between_components(postings: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) that share a prefix n-gram, lie in different components and pass the filters.
+def pairs_between_components(postings: DataFrame, labels: DataFrame, stats: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) that share a prefix n-gram, lie in different components and pass all filters.
 
-    The positional filter adds up what can still follow the shared n-gram in both orders.  Only
-    n-grams whose texts lie in several components take part.
+    Only n-grams whose texts lie in several components take part.  The positional filter adds up what
+    can still follow the shared n-gram in both orders.  The texts of a very common n-gram are dealt
+    into blocks, and each pair of blocks is compared on its own.
     """
-    placed = postings.join(labels, "doc_id")
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    open_rows = placed.join(mixed.where("lo != hi").select("gram"), "gram")
-    x, y = (
-        open_rows.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "at", "component")))
-        for s in ("a", "b")
+    gram = Window.partitionBy("gram")
+    placed = postings.join(labels, "doc_id").withColumns(
+        {"lo": F.min("component").over(gram), "hi": F.max("component").over(gram), "texts": F.count("*").over(gram)}
     )
-    follow = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    return (
-        x.join(y, "gram")
-        .where("component_a < component_b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(100 * follow >= percent * (F.col("n_a") + F.col("n_b") - follow))
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-        .distinct()
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = (
+        placed.where("lo != hi")
+        .select("gram", "doc_id", "at", "component", blocks.alias("blocks"))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .withColumn("other", other)
+        .withColumn("tile", F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")))
+        .join(stats, "doc_id")
+        .select("tile", "doc_id", "n", "at", "component", "block", "parts")
     )
 
+    def compare(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        doc, n, at, component, block = (tile.column(c).to_numpy() for c in ("doc_id", "n", "at", "component", "block"))
+        parts = part_counts(tile.column("parts"))
+        two_blocks = block.min() != block.max()
+        first, second = [doc[:0]], [doc[:0]]
+        for i in range(len(doc) - 1):
+            follow = np.minimum(n[i] - at[i], n[i + 1 :] - at[i + 1 :])
+            sizes = n[i] + n[i + 1 :]
+            fits = (component[i] != component[i + 1 :]) & (100 * follow >= percent * (sizes - follow))
+            fits &= 100 * np.minimum(n[i], n[i + 1 :]) >= percent * np.maximum(n[i], n[i + 1 :])
+            if two_blocks:
+                fits &= block[i] != block[i + 1 :]
+            rest = np.flatnonzero(fits)
+            rest = rest[could_share(parts[i], parts[i + 1 :][rest], sizes[rest], percent)]
+            first.append(np.full(len(rest), doc[i]))
+            second.append(doc[i + 1 :][rest])
+        return np.concatenate(first), np.concatenate(second)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else pa.Table.from_batches([batch])
+            if batch is not None and held is not None:
+                rows = pa.concat_tables([held, rows])
+            if rows is None or not rows.num_rows:
+                continue
+            tile = rows.column("tile").to_numpy()
+            cuts = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1]]).tolist()
+            if batch is None:
+                cuts.append(len(tile))
+            held = rows.slice(cuts[-1])
+            found = [compare(rows.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False) if b - a > 1]
+            for a, b in found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+    return dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(pairs, "a long, b long").distinct()
+
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document: its set size and its group.
@@ -239,18 +294,15 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> D
         "postings",
     )
     busy = postings.select("doc_id").distinct()
-    texts = staged(documents.join(busy, "doc_id", "left_semi"), "texts")
-    stats = sets.select("doc_id", "n", "parts").join(busy, "doc_id", "left_semi")
-    to_hubs = postings.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    ordered = to_hubs.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct()
-    links = staged(verified(may_reach(ordered, stats, percent), texts, width, percent), "links")
+    stats = staged(sets.select("doc_id", "n", "parts").join(busy, "doc_id", "left_semi"), "stats")
+    to_hubs = postings.where("hub != doc_id").select(F.greatest("hub", "doc_id").alias("a"), F.least("hub", "doc_id").alias("b"))
+    near = staged(may_reach(to_hubs.distinct(), stats, percent), "near")
+    links = staged(verified(near, texts_of(near, documents), width, percent), "links")
     tied = connected_components(links)
-    labels = staged(
-        busy.join(tied, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("component")),
-        "labels",
-    )
-    rest = pairs_between_components(postings, labels, percent)
-    more = verified(may_reach(rest, stats, percent), texts, width, percent)
+    component = F.coalesce("component", "doc_id").alias("component")
+    labels = staged(stats.join(tied, F.col("doc_id") == F.col("node"), "left").select("doc_id", component), "labels")
+    rest = staged(pairs_between_components(postings, labels, stats, percent), "rest")
+    more = verified(rest, texts_of(rest, documents), width, percent)
     groups = connected_components(links.union(more))
     return members.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
