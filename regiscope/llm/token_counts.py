@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiscope.llm.staging import staged
 from regiscope.llm.tokens import token_ids, vocabulary
 
 #: Neighbouring lengths are summed in blocks of this many, so no task holds the whole histogram.
@@ -35,7 +36,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     to the limit; tokens_total: tokens without a limit.  A limit between two rows keeps the document
     counts of the lower row and adds ``documents_longer`` tokens for each token above it.
     """
-    counted = lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    counted = staged(lengths.groupBy("length").agg(F.count("*").alias("documents")), "lengths")
     counted = counted.withColumn("block", F.floor(F.col("length") / BLOCK))
     tokens = F.col("length") * F.col("documents")
     blocks = counted.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(tokens).alias("t"))
