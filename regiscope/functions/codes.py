@@ -62,10 +62,18 @@ def normalize_code(code: str | Column) -> Column:
     """Write a numeric code as a plain integer so it matches dictionary keys.
 
     ``5499.0`` gives ``5499`` and ``0100`` gives ``100`` (the integer part, in
-    plain decimal); NULL or text that is not a number gives NULL, and so does a
-    number outside the 64-bit integer range (codes are a few digits long).
+    plain decimal); NULL or text that is not a number gives NULL.  The digits are
+    taken from the text, so long codes come out exactly; an exponent moves the point.
     """
-    return parse_number(code).try_cast("long").cast("string")
+    text = F.btrim(_col(code), F.lit(WHITE_SPACE))
+    value = parse_number(code)
+    whole, rest, power = (
+        F.regexp_extract(text, r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", i) for i in (1, 2, 3)
+    )
+    length = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.rpad(F.concat(whole, rest), length, F.lit("0")), "^0+", "")
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.when(F.abs(value) < 1, "0").when(value.isNotNull(), F.concat(sign, digits))
 
 
 def scale_linear_clamped(

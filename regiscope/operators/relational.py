@@ -6,13 +6,28 @@ names as parameters, so the register workflows and any other table can use them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXACT_SUM_TYPE = "decimal(38,18)"
+# Leaves nine digits for how often a value occurs.
+EXACT_SUM_TYPE = "decimal(28,18)"
+
+
+def nonzero_sum(
+    size: Column, times: Column, add: Callable[[Column], Column] = lambda total: total
+) -> Column:
+    """Whether ``size * times`` sums to non-zero; ``add`` may turn the sums into window sums.
+
+    Values that decimals cannot hold exactly (very large or very small ones) are summed as doubles.
+    """
+    exact = size.try_cast(EXACT_SUM_TYPE)
+    fits = F.coalesce(exact.cast("double") == size, F.lit(False)) & (F.abs(times) < 1e9)
+    inexact = add(F.sum(F.when(~fits & (times != 0), 1)))
+    total = add(F.try_sum(F.when(fits, exact * times.try_cast("decimal(9,0)"))))
+    return F.when(inexact.isNull() & total.isNotNull(), total != 0).otherwise(add(F.sum(size * times)) != 0)
 
 
 def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,16 +79,18 @@ def filter_groups_nonzero_sum(df: DataFrame, key: str, value: str) -> DataFrame:
     """Keep whole ``key`` groups whose non-NULL ``value`` entries sum to non-zero.
 
     Groups whose values are all NULL, or cancel out exactly, drop whole; NULL rows
-    inside a kept group stay.  The sum is taken in exact decimal arithmetic so the
-    outcome does not depend on the order in which partitions add up.  Group sums
-    are computed with a (partially pre-aggregated) groupBy and joined back, so a
-    group holding a large share of the rows never has to sit in one task.
+    inside a kept group stay.  Opposite values are cancelled first, then the rest is
+    summed exactly where decimals can hold it, so the outcome does not depend on the
+    order in which partitions add up.  Group sums are computed with (partially
+    pre-aggregated) groupBys and joined back, so a group holding a large share of
+    the rows never has to sit in one task.
     """
-    total = F.sum(F.col(value).cast(EXACT_SUM_TYPE))
+    size = F.abs(F.col(value))
+    left = df.groupBy(key, size.alias("_size")).agg(F.sum(F.signum(value)).alias("_times")).where("_times != 0")
     kept = (
-        df.groupBy(key)
-        .agg(total.alias("_group_sum"))
-        .where(F.col("_group_sum") != 0)
+        left.groupBy(key)
+        .agg(nonzero_sum(F.col("_size"), F.col("_times")).alias("_nonzero"))
+        .where("_nonzero")
         .select(F.col(key).alias("_kept_key"))
     )
     return df.join(kept, df[key].eqNullSafe(kept["_kept_key"]), "left_semi")

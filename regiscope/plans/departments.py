@@ -113,6 +113,7 @@ def department_totals(
         legal_units,
         {DEPARTMENT: department_expr(commune_code)},
         establishment_filter=has_department(commune_code),
+        per_unit=True,
     )
     return partial.groupBy(DEPARTMENT).agg(
         F.sum("n").cast("long").alias("establishments"),
@@ -188,7 +189,7 @@ def unknown_codes(
     )
     unknown_units = units.join(codes, units[value] == codes["_dict_code"], "left_anti")
     carried = [value] + ([NOMENCLATURE] if with_nomenclatures else [])
-    partial = merged_key_counts(establishments, unknown_units, {}, carried)
+    partial = merged_key_counts(establishments, unknown_units, {}, carried, per_unit=True)
     aggs = [
         F.sum("n").cast("long").alias("establishments"),
         F.count(F.lit(1)).cast("long").alias("legal_units"),
@@ -305,6 +306,7 @@ def size_bands_by_department(
         {DEPARTMENT: department_expr(commune_code)},
         [band],
         establishment_filter=has_department(commune_code),
+        per_unit=True,
     )
     return partial.groupBy(DEPARTMENT, band).agg(
         F.sum("n").cast("long").alias("establishments"),

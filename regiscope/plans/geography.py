@@ -18,7 +18,7 @@ from regiscope.operators.counts import filter_frequent_values, quantile_domain
 from regiscope.operators.joins import bounded_broadcast
 from regiscope.operators.labels import decode_labels
 from regiscope.operators.ranking import first_row_per_key, nulls_last_key, top_n_per_group
-from regiscope.operators.relational import EXACT_SUM_TYPE
+from regiscope.operators.relational import nonzero_sum
 from regiscope.plans.register import merged_key_counts
 from regiscope.schemas import ACTIVITY, COMMUNE_CODE, POSTAL_CODE
 from regiscope.sources.extracts import keyed_directory_scan
@@ -145,10 +145,16 @@ def keep_nonzero_longitude_groups(rows: DataFrame, group: str = POSTAL_CODE) ->
     """Drop every row of a group whose non-NULL longitudes sum to zero (or are all NULL).
 
     The groups here are at most n rows each (after the per-code ranking), so a
-    window over the group is cheap; the sum is exact decimal arithmetic.
+    window over the group is cheap.  Opposite values cancel first (see ``nonzero_sum``).
     """
-    total = F.sum(F.col("longitude").cast(EXACT_SUM_TYPE)).over(Window.partitionBy(group))
-    return rows.withColumn("_lon_sum", total).where(F.col("_lon_sum") != 0).drop("_lon_sum")
+    size = F.abs("longitude")
+    times = F.sum(F.signum("longitude")).over(Window.partitionBy(group, size))
+    # Each of k rows of one size carries the sign they leave together, so all sums are k times too
+    # large per size unless one row of each size is counted.
+    place = F.row_number().over(Window.partitionBy(group, size).orderBy("longitude"))
+    marked = rows.withColumn("_times", F.when(place == 1, times).otherwise(0.0))
+    nonzero = nonzero_sum(size, F.col("_times"), lambda total: total.over(Window.partitionBy(group)))
+    return marked.withColumn("_nonzero", nonzero).where("_nonzero").drop("_times", "_nonzero")
 
 
 def activity_map_points(top_rows: DataFrame, label: str | None = None) -> DataFrame:

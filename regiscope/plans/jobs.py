@@ -26,7 +26,7 @@ from regiscope.schemas import COMMUNE_COORDINATES, DEPARTMENT, ESTABLISHMENTS, L
 from regiscope.sources.csv import csv_scan, csv_scan_declared, csv_sink
 from regiscope.sources.extracts import extract_sink
 from regiscope.sources.snapshot import snapshot_refresh
-from regiscope.sources.storage import write_table
+from regiscope.sources.storage import path_exists, write_table
 
 MERGED_TABLE = "unite_etab_joined"
 LOCATED_TABLE = "activity_category_postal_codes"
@@ -146,7 +146,7 @@ def extract_counts_job(
 
     Both department extracts come from one aggregation of the stored merged
     register; the postal extract ranks counts of the stored located subset.  An
-    extract without rows is not written.  Returns (extract, rows, total) per
+    extract without rows is not written, and an earlier one is emptied.  Returns (extract, rows, total) per
     written extract, read back from the published files.
     """
     merged = spark.read.parquet(store.merged)
@@ -158,9 +158,11 @@ def extract_counts_job(
         geography.located_counts_from_subset(located), coordinates, activity_labels
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        path = f"{store.extracts}/{POSTAL_EXTRACT}"
         if not postal.isEmpty():
-            path = f"{store.extracts}/{POSTAL_EXTRACT}"
             written[POSTAL_EXTRACT] = csv_sink(postal, path, mode="overwrite")
+        elif path_exists(spark, path):
+            csv_sink(postal, path, mode="overwrite")
     finally:
         postal.unpersist()
     return extract_summary(spark, written)

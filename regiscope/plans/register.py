@@ -6,11 +6,9 @@ Two shapes of the merge are offered:
   are large, so the join is a shuffle join on ``siren``; a legal unit with a huge
   number of establishments lands in one shuffle partition, which adaptive
   execution's skew-join handling splits across tasks.
-* ``merged_key_counts`` answers counting questions without building the row
-  level merge: establishment lines are first counted per (siren, grouping
-  values), which Spark combines inside every task before the shuffle, and only
-  those partial counts meet the legal units.  A siren with millions of lines
-  becomes at most one row per grouping value, so the join input carries no skew.
+* ``merged_key_counts`` answers counting questions from the few columns they need.
+  Most legal units have few lines, so the lines are joined as they are; they are
+  counted per legal unit first only where distinct legal units are asked for.
 """
 
 from __future__ import annotations
@@ -132,6 +130,17 @@ def geo_subset(
     return joined.select(*columns)
 
 
+def located_lines(
+    establishments: DataFrame,
+    coordinates: DataFrame,
+    commune_code: str = COMMUNE_CODE,
+    postal_code: str = POSTAL_CODE,
+) -> DataFrame:
+    """The lines whose commune code matches a coordinate row, dropped before any shuffle of lines."""
+    codes = bounded_broadcast(coordinates.select(F.col(postal_code).alias(commune_code)).distinct())
+    return establishments.join(codes, commune_code, "left_semi").select(establishments.columns)
+
+
 def merged_key_counts(
     establishments: DataFrame,
     legal_units: DataFrame,
@@ -141,25 +150,26 @@ def merged_key_counts(
     unit_filter: Column | None = None,
     key: str = SIREN,
     count: str = "n",
+    per_unit: bool = False,
 ) -> DataFrame:
-    """Merged-row counts per siren and grouping values, without the row-level merge.
+    """Merged-row counts with grouping values, from the narrow columns alone.
 
     ``establishment_keys`` maps output names to expressions over establishment
-    columns; ``unit_columns`` are legal-unit columns to carry.  The result has one
-    row per (siren, establishment key values) that has a legal unit, with
-    ``count`` = the number of merged rows it stands for.  Summing ``count`` over
-    any grouping of these columns equals counting the row-level merge, and
-    counting rows per grouping that excludes siren counts distinct legal units.
+    columns; ``unit_columns`` are legal-unit columns to carry.  ``count`` is the number
+    of merged rows that a row stands for: summing it over any grouping equals counting
+    the row-level merge.  Lines are shuffled once, by siren, for the join.  With
+    ``per_unit`` they are first counted per (siren, establishment key values), which
+    costs a second shuffle: counting rows then counts distinct legal units.
     """
     keys = dict(establishment_keys or {})
     lines = establishments
     if establishment_filter is not None:
         lines = lines.where(establishment_filter)
-    partial = (
-        lines.select(F.col(key), *[expr.alias(name) for name, expr in keys.items()])
-        .groupBy(key, *keys)
-        .agg(F.count(F.lit(1)).alias(count))
-    )
+    partial = lines.select(F.col(key), *[expr.alias(name) for name, expr in keys.items()])
+    if per_unit:
+        partial = partial.groupBy(key, *keys).agg(F.count(F.lit(1)).alias(count))
+    else:
+        partial = partial.withColumn(count, F.lit(1).cast("long"))
     units = legal_units
     if unit_filter is not None:
         units = units.where(unit_filter)

@@ -31,7 +31,7 @@ from regiscope.schemas import (
     POSTAL_CODE,
     SIREN,
 )
-from regiscope.session import new_run_dir
+from regiscope.session import new_run_dir, shared_dir
 from regiscope.sources import tables
 from regiscope.sources.storage import read_stored, write_table
 
@@ -42,14 +42,14 @@ LOCATED_TABLE = "activity_category_postal_codes"
 def register_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every establishment line joined to its legal unit, with its department.
 
-    The merged register is stored (``unite_etab_joined``, replaced on every run)
-    and the stored table is returned, so later steps read Parquet instead of
-    recomputing the join.
+    The merged register is stored as ``unite_etab_joined`` in the shared folder, where a
+    rerun replaces it.  The stored table is returned, so later steps read Parquet instead
+    of recomputing the join.
     """
     merged = register.register_merge(
         tables.establishments(spark, tables_dir), tables.legal_units(spark, tables_dir)
     )
-    path = write_table(merged, f"{new_run_dir(spark, 'register')}/{MERGED_TABLE}")
+    path = write_table(merged, f"{shared_dir(spark)}/{MERGED_TABLE}", mode="overwrite")
     return read_stored(spark, path, like=merged)
 
 
@@ -98,7 +98,10 @@ PROJECT_COLUMNS_SQL = "SELECT siren, codeCommuneEtablissement FROM establishment
 def join_on_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged register joined to every coordinate row whose postal code equals its commune code."""
     merged = register.register_merge(
-        tables.establishments(spark, tables_dir), tables.legal_units(spark, tables_dir)
+        register.located_lines(
+            tables.establishments(spark, tables_dir), tables.commune_coordinates(spark, tables_dir)
+        ),
+        tables.legal_units(spark, tables_dir),
     )
     coordinates = joins.bounded_broadcast(tables.commune_coordinates(spark, tables_dir))
     return joins.join_on_expression(merged, coordinates, MERGED_COMMUNE_CODE, POSTAL_CODE)
@@ -116,7 +119,10 @@ def geo_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     Stored as ``activity_category_postal_codes`` and returned from storage.
     """
     merged = register.register_merge(
-        tables.establishments(spark, tables_dir), tables.legal_units(spark, tables_dir)
+        register.located_lines(
+            tables.establishments(spark, tables_dir), tables.commune_coordinates(spark, tables_dir)
+        ),
+        tables.legal_units(spark, tables_dir),
     )
     located = register.geo_subset(merged, tables.commune_coordinates(spark, tables_dir))
     path = write_table(located, f"{new_run_dir(spark, 'located')}/{LOCATED_TABLE}")
@@ -318,3 +324,11 @@ def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 UNION_ALL_SQL = (
     "SELECT code, label FROM legal_category_labels UNION ALL SELECT code, label FROM activity_labels"
 )
+
+
+def rename_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The activity dictionary under the display names of the dashboard's selector."""
+    return relational.rename_positional(tables.activity_labels(spark, tables_dir), ["value", "label"])
+
+
+RENAME_POSITIONAL_SQL = "SELECT code AS value, label FROM activity_labels"

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiscope.sources.csv import CSV_OPTIONS, csv_scan, csv_sink
+from regiscope.sources.csv import CSV_OPTIONS, NULL_MARKER, csv_scan, csv_sink
+from regiscope.sources.storage import path_exists
 
 
 def extract_name(target: str, key: str) -> str:
@@ -34,7 +35,7 @@ def extract_sink(
 
     Writes ``root/<target>_by_<key>`` with columns ``(<target>, count, <key>)``
     and no index column, replacing an earlier extract of that name.  A target
-    without rows writes nothing.  The counts are persisted once and the row
+    without rows writes nothing, but empties an earlier extract.  The counts are persisted once and the row
     count per target comes from one small aggregate, so each target's write
     reads the persisted counts instead of recomputing them (pass
     ``persist=False`` for counts read from storage).  Returns ``{extract name:
@@ -50,13 +51,15 @@ def extract_sink(
         wanted = list(targets) if targets is not None else sorted(present)
         written = {}
         for target in wanted:
-            if not present.get(target):
-                continue
             name = extract_name(target, key)
+            path = f"{root.rstrip('/')}/{name}"
             rows = counts.where(F.col("target") == target).select(
                 F.col("code").alias(target), "count", key
             )
-            written[name] = csv_sink(rows, f"{root.rstrip('/')}/{name}", files, "overwrite")
+            if present.get(target):
+                written[name] = csv_sink(rows, path, files, "overwrite")
+            elif path_exists(counts.sparkSession, path):
+                csv_sink(rows, path, 1, "overwrite")
         return written
     finally:
         if persist:
@@ -74,13 +77,14 @@ def extract_scan(
     """Read a count extract with declared types: code and key as text, count as integer.
 
     A leading unnamed index column (a row number written by a data-frame
-    library) is declared and dropped; codes such as ``07`` or ``2A`` stay text.
+    library) is declared and dropped; codes such as ``07`` or ``2A`` stay text.  An
+    empty field is NULL and a quoted one is empty text.
     """
     fields = [T.StructField(code, T.StringType()), T.StructField(count, T.LongType())]
     fields.append(T.StructField(key, T.StringType()))
     if has_index:
         fields.insert(0, T.StructField("_index", T.LongType()))
-    df = csv_scan(spark, path, schema=T.StructType(fields))
+    df = csv_scan(spark, path, schema=T.StructType(fields), null_value=NULL_MARKER)
     return df.drop("_index") if has_index else df
 
 

@@ -19,9 +19,9 @@ Checkpoints belong in a folder shared by the cluster (see
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +60,14 @@ def _start(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def batch_folder(output_dir: str, batch_id: int) -> str:
-    return f"{output_dir.rstrip('/')}/batch-{batch_id:012d}"
+def batch_folder(spark: SparkSession, output_dir: str, checkpoint_dir: str, batch_id: int) -> str:
+    """The folder of one micro-batch, under the id that Spark keeps in the checkpoint.
+
+    Micro-batches count from 0 for every new checkpoint, so their number alone would let a
+    new stream overwrite the lines of an earlier one.
+    """
+    metadata = spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0]
+    return f"{output_dir.rstrip('/')}/stream-{json.loads(metadata)['id']}/batch-{batch_id:012d}"
 
 
 def start_register_merge(
@@ -79,7 +85,7 @@ def start_register_merge(
     Each micro-batch is merged as an ordinary batch query, where adaptive
     execution sees the real batch size (and can broadcast a small batch instead
     of shuffling the legal units), and is written to its own folder named by the
-    micro-batch id in overwrite mode.  A micro-batch replayed after a stop keeps
+    stream and the micro-batch id in overwrite mode.  A micro-batch replayed after a stop keeps
     its id and rewrites the same folder, so no line is lost or written twice.
     Late and repeated lines are kept as they are.  With ``available_now`` the
     query processes what has arrived and stops; otherwise it runs on
@@ -88,7 +94,7 @@ def start_register_merge(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         merged = register.register_merge(batch, legal_units, join_hint=None)
-        merged.write.mode("overwrite").parquet(batch_folder(output_dir, batch_id))
+        merged.write.mode("overwrite").parquet(batch_folder(spark, output_dir, checkpoint_dir, batch_id))
 
     writer = (
         arriving_lines(spark, landing_dir, max_files_per_trigger)
@@ -125,13 +131,6 @@ def batch_department_counts(
     return counts_multi_target(partial, list(targets), DEPARTMENT, weight="n")
 
 
-def _read_version(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(TOTALS_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _running_totals(
     spark: SparkSession,
     totals_dir: str,
@@ -141,23 +140,29 @@ def _running_totals(
 ):
     """A foreachBatch function that folds each micro-batch into versioned running totals.
 
-    Version *N* (``totals_dir/batch=N``) is version *N-1* plus the counts of
-    micro-batch *N*, written in overwrite mode.  Micro-batch ids are consecutive
-    and a replayed batch keeps its id, so replaying after a stop rewrites the same
-    version and nothing is counted twice.  The totals are bounded by (targets x
+    Version *N* is version *N-1* plus the counts of micro-batch *N*.  Two folders take
+    turns, so version *N* overwrites *N-2* and old versions do not pile up.  Micro-batch
+    ids are consecutive and a replayed batch keeps its id, so replaying after a stop
+    rewrites the same version and nothing is counted twice.  If the version before is
+    missing or is not *N-1*, the stream stops with an error.  The totals are bounded by (targets x
     codes x departments), whatever the number of lines.
     """
 
+    versioned = T.StructType([*TOTALS_SCHEMA.fields, T.StructField("version", T.LongType())])
+
     def fold(batch: DataFrame, batch_id: int) -> None:
         counts = batch_department_counts(batch, legal_units, targets)
-        previous = _read_version(spark, f"{totals_dir}/batch={batch_id - 1}") if batch_id else None
-        if previous is not None:
-            counts = counts.unionByName(previous)
+        if batch_id:
+            stored = spark.read.schema(versioned).parquet(f"{totals_dir}/turn-{(batch_id - 1) % 2}")
+            if stored.where(F.col("version") != batch_id - 1).limit(1).count():
+                raise ValueError(f"{totals_dir} does not hold the totals of micro-batch {batch_id - 1}")
+            counts = counts.unionByName(stored.drop("version"))
         totals = counts.groupBy("target", "code", DEPARTMENT).agg(
             F.sum("count").cast("long").alias("count")
         )
-        version = f"{totals_dir}/batch={batch_id}"
-        totals.select(*TOTALS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(version)
+        version = f"{totals_dir}/turn-{batch_id % 2}"
+        numbered = totals.select(*TOTALS_SCHEMA.fieldNames(), F.lit(batch_id).cast("long").alias("version"))
+        numbered.write.mode("overwrite").parquet(version)
         publish(spark.read.schema(TOTALS_SCHEMA).parquet(version))
 
     return fold

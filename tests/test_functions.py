@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import math
 
 import pytest
@@ -28,6 +30,8 @@ def test_parse_decimal_comma(spark):
 def test_normalize_code(spark):
     got = values(spark, codes.normalize_code, ["5499.0", "1000", None, "0100", "abc", "-0.5", "2A"])
     assert got == ["5499", "1000", None, "100", None, "0", None]
+    long = ["9007199254740993", "-12345678901234567890.9", "9007199254740993e2", "12.5e-1", "0e999999999"]
+    assert values(spark, codes.normalize_code, long) == ["9007199254740993", "-12345678901234567890", "900719925474099300", "1", "0"]
 
 
 def test_scale_linear_clamped(spark):
@@ -82,8 +86,7 @@ def test_normalize_code_matches_plain_python(spark):
     def expected(text):
         if python_parse(text.replace(",", "#")) is None:
             return None
-        value = int(float(text))
-        return str(value) if abs(value) < 2**63 else None
+        return str(int(Decimal(text.strip()))) if abs(float(text)) >= 1 else "0"
 
     texts = st.lists(st.text(alphabet="0123456789+-. eE", max_size=8), min_size=20, max_size=60)
 
