@@ -236,19 +236,23 @@ def pairs_between_components(postings: DataFrame, labels: DataFrame, stats: Data
     def compare(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         doc, n, at, component, block = (tile.column(c).to_numpy() for c in ("doc_id", "n", "at", "component", "block"))
         parts = part_counts(tile.column("parts"))
-        two_blocks = block.min() != block.max()
+        across = block.min() != block.max()
         first, second = [doc[:0]], [doc[:0]]
-        for i in range(len(doc) - 1):
-            follow = np.minimum(n[i] - at[i], n[i + 1 :] - at[i + 1 :])
-            sizes = n[i] + n[i + 1 :]
-            fits = (component[i] != component[i + 1 :]) & (100 * follow >= percent * (sizes - follow))
-            fits &= 100 * np.minimum(n[i], n[i + 1 :]) >= percent * np.maximum(n[i], n[i + 1 :])
-            if two_blocks:
-                fits &= block[i] != block[i + 1 :]
-            rest = np.flatnonzero(fits)
-            rest = rest[could_share(parts[i], parts[i + 1 :][rest], sizes[rest], percent)]
-            first.append(np.full(len(rest), doc[i]))
-            second.append(doc[i + 1 :][rest])
+        for start in range(0, len(doc), 128):
+            some = slice(start, start + 128)
+            sizes = n[some, None] + n
+            follow = np.minimum((n - at)[some, None], n - at)
+            # Comparing one way only gives each pair once.
+            fits = (component[some, None] < component) & (100 * follow >= percent * (sizes - follow))
+            fits &= 100 * np.minimum(n[some, None], n) >= percent * np.maximum(n[some, None], n)
+            if across:
+                fits &= block[some, None] != block
+            i, j = np.nonzero(fits)
+            for k in range(0, len(i), 16384):
+                x, y = i[k : k + 16384], j[k : k + 16384]
+                keep = could_share(parts[x + start], parts[y], sizes[x, y], percent)
+                first.append(doc[x[keep] + start])
+                second.append(doc[y[keep]])
         return np.concatenate(first), np.concatenate(second)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
