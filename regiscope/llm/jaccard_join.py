@@ -306,7 +306,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> D
     component = F.coalesce("component", "doc_id").alias("component")
     labels = staged(stats.join(tied, F.col("doc_id") == F.col("node"), "left").select("doc_id", component), "labels")
     rest = staged(pairs_between_components(postings, labels, stats, percent), "rest")
-    more = verified(rest, texts_of(rest, documents), width, percent)
+    more = staged(verified(rest, texts_of(rest, documents), width, percent), "links")
     groups = connected_components(links.union(more))
     return members.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
