@@ -140,14 +140,14 @@ def grouped_by_gram(postings: DataFrame) -> DataFrame:
 
     def out_rows(batch: pa.RecordBatch, hub: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [*(batch.column(c).take(pa.array(at)) for c in ("gram", "doc_id", "n", "at")), pa.array(hub[at])],
-            ["gram", "doc_id", "n", "at", "hub"],
+            [*(batch.column(c).take(pa.array(at)) for c in ("gram", "doc_id", "at")), pa.array(hub[at])],
+            ["gram", "doc_id", "at", "hub"],
         )
 
     return (
         postings.repartition("gram")
         .sortWithinPartitions("gram", "at", "doc_id")
-        .mapInArrow(tie, "gram long, doc_id long, n long, at int, hub long")
+        .mapInArrow(tie, "gram long, doc_id long, at int, hub long")
     )
 
 
@@ -216,19 +216,31 @@ def pairs_between_components(postings: DataFrame, labels: DataFrame, stats: Data
     Only n-grams whose texts lie in several components take part.  The positional filter adds up what
     can still follow the shared n-gram in both orders.  The texts of a very common n-gram are dealt
     into blocks, and each pair of blocks is compared on its own.
+
+    A shared passage gives many n-grams that the same texts have.  They count as one, at the place of
+    the first of them, so those texts are compared once.  Should two different sets of texts get one
+    hash, they are compared together, and no pair is lost.
     """
     gram = Window.partitionBy("gram")
     placed = postings.join(labels, "doc_id").withColumns(
-        {"lo": F.min("component").over(gram), "hi": F.max("component").over(gram), "texts": F.count("*").over(gram)}
+        {
+            "lo": F.min("component").over(gram),
+            "hi": F.max("component").over(gram),
+            "texts": F.count("*").over(gram),
+            "holders": F.bit_xor(F.xxhash64("doc_id")).over(gram),
+        }
     )
     blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = (
         placed.where("lo != hi")
-        .select("gram", "doc_id", "at", "component", blocks.alias("blocks"))
+        .select("doc_id", "at", "component", "holders", blocks.alias("blocks"))
+        .repartition("doc_id")
+        .groupBy("doc_id", "component", "holders", "blocks")
+        .agg(F.min("at").alias("at"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", other)
-        .withColumn("tile", F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("tile", F.xxhash64("holders", F.least("block", "other"), F.greatest("block", "other")))
         .join(stats, "doc_id")
         .select("tile", "doc_id", "n", "at", "component", "block", "parts")
     )
@@ -293,7 +305,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> D
     firsts = sets.where("n > 0").join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
     postings = staged(
         grouped_by_gram(
-            firsts.select("doc_id", "n", F.posexplode("prefix").alias("at", "gram")).select("gram", "doc_id", "n", "at")
+            firsts.select("doc_id", F.posexplode("prefix").alias("at", "gram")).select("gram", "doc_id", "at")
         ),
         "postings",
     )
