@@ -1,97 +1,36 @@
-"""Checks that depend on the order in which a delivery lists its lines.
-
-Establishment lines are delivered roughly in processing-time order; a line whose
-last-processing time is well before the latest time already seen earlier in the
-delivery arrived late.  The delivery order is the file path and the row index
-inside the file (``_metadata.row_index``), so it is read straight from the
-Parquet scan.
-
-The running maximum over that order is computed without gathering the lines:
-the order is cut into fixed-size blocks of consecutive rows, each block's
-running maximum is a window over that block only, and the maximum of all
-earlier blocks is a running maximum over one row per block.
-"""
+"""Checks on how up to date the lines of a delivery are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscope.functions.codes import department_code
-from regiscope.schemas import COMMUNE_CODE, DEPARTMENT
+from regiscope.schemas import COMMUNE_CODE, DEPARTMENT, SIREN
 
 PROCESSED = "dateDernierTraitementEtablissement"
-BLOCK_ROWS = 1_000_000
-
-
-def delivery_order(establishments: DataFrame) -> DataFrame:
-    """The lines with their delivery position: file path and row index in the file.
-
-    ``_file_key`` is a 64-bit hash of the path, so that per-line shuffles carry
-    eight bytes instead of the path.  ``establishments`` must be a plain file
-    scan, so that Spark can expose the hidden ``_metadata`` columns of each line.
-    """
-    return establishments.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.xxhash64(F.col("_metadata.file_path")).alias("_file_key"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-
-
-def previous_latest(
-    ordered: DataFrame, value: str = PROCESSED, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Adds ``_previous_latest``: the maximum of ``value`` over all earlier lines.
-
-    ``ordered`` comes from ``delivery_order``.  Each window holds at most
-    ``block_rows`` lines of one file; the carried maximum of earlier blocks
-    (files in path order, blocks in row order) runs over one row per block.
-    """
-    blocks = ordered.withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
-    in_block = Window.partitionBy("_file_key", "_block").orderBy("_row").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = blocks.drop("_file").withColumn("_local_latest", F.max(value).over(in_block))
-    # The path is constant for a path hash, so grouping by it too keeps this a
-    # hash aggregation (partial per task, one row per block afterwards).
-    block_max = blocks.groupBy("_file_key", "_block", "_file").agg(
-        F.max(value).alias("_block_max")
-    )
-    # One row per block: the running maximum below runs over the block count only.
-    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_max.select(
-        "_file_key", "_block", F.max("_block_max").over(earlier).alias("_carry")
-    )
-    # About one row per block or file: adaptive execution broadcasts it once it
-    # has measured its size, otherwise the join is a shuffle join.
-    joined = local.join(carry, ["_file_key", "_block"])
-    return joined.withColumn("_previous_latest", F.greatest("_local_latest", "_carry")).drop(
-        "_local_latest", "_carry", "_block"
-    )
 
 
 def late_lines_by_department(
-    establishments: DataFrame,
-    min_days: int = 30,
-    commune_code: str = COMMUNE_CODE,
-    block_rows: int = BLOCK_ROWS,
+    establishments: DataFrame, min_days: int = 30, commune_code: str = COMMUNE_CODE
 ) -> DataFrame:
-    """Lines per department and how many arrived late.
+    """Lines per department and how many lag behind their legal unit.
 
     A line is late when its last-processing time is at least ``min_days`` days
-    before the latest time of the lines delivered before it.  Lines without a
-    department are left out.  Columns: dpt, lines, late_lines, late_share
-    (rounded to 6 decimals).
+    before the latest one of any line with the same siren.  That depends on the
+    rows alone, not on their order or files.  Lines without a siren or a time are
+    never late; lines without a department are left out, but their times count.
+    Columns: dpt, lines, late_lines, late_share (rounded to 6 decimals).
     """
-    ordered = delivery_order(establishments)
-    scanned = previous_latest(ordered, PROCESSED, block_rows)
-    threshold = F.col("_previous_latest") - F.expr(f"INTERVAL {int(min_days)} DAYS")
+    latest = establishments.groupBy(SIREN).agg(F.max(PROCESSED).alias("_latest"))
+    lines = establishments.select(
+        SIREN, PROCESSED, department_code(commune_code).alias(DEPARTMENT)
+    ).where(F.col(DEPARTMENT).isNotNull())
+    threshold = F.col("_latest") - F.expr(f"INTERVAL {int(min_days)} DAYS")
     late = F.coalesce((F.col(PROCESSED) <= threshold).cast("int"), F.lit(0))
     per_dpt = (
-        scanned.select(department_code(commune_code).alias(DEPARTMENT), late.alias("_late"))
-        .where(F.col(DEPARTMENT).isNotNull())
+        lines.join(latest, SIREN, "left")
         .groupBy(DEPARTMENT)
-        .agg(F.count(F.lit(1)).cast("long").alias("lines"), F.sum("_late").cast("long").alias("late_lines"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(late).alias("late_lines"))
     )
     return per_dpt.withColumn("late_share", F.round(F.col("late_lines") / F.col("lines"), 6))

@@ -299,10 +299,20 @@ ACTIVITY_CONCENTRATION_BY_DEPARTMENT_SQL = with_ctes(
 
 
 def late_lines_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Establishment lines per department and how many arrived at least 30 days late in the delivery order."""
+    """Establishment lines per department and how many lag at least 30 days behind their legal unit."""
     return delivery.late_lines_by_department(tables.establishments(spark, tables_dir))
 
 
+LATE_LINES_BY_DEPARTMENT_SQL = (
+    "WITH newest AS (SELECT siren, max(dateDernierTraitementEtablissement) AS latest FROM establishments GROUP BY siren), "
+    "lines AS (SELECT NULLIF(substr(codeCommuneEtablissement, 1, 2), '') AS dpt, "
+    "COALESCE(CAST(dateDernierTraitementEtablissement <= latest - INTERVAL 30 DAYS AS INT), 0) AS late "
+    "FROM establishments LEFT JOIN newest USING (siren)) "
+    "SELECT dpt, CAST(count(*) AS BIGINT) AS lines, CAST(sum(late) AS BIGINT) AS late_lines, "
+    "round(sum(late) / count(*), 6) AS late_share FROM lines WHERE dpt IS NOT NULL GROUP BY dpt"
+)
+
+
 def legal_unit_size_bands_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged establishments and distinct legal units per department and legal-unit head-count band."""
     return plans.size_bands_by_department(

@@ -1,41 +1,35 @@
-"""Delivery-order checks against a plain pass over the file in row order."""
+"""Late lines, worked out by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
-
-import pyarrow.parquet as pq
-import pytest
 
 from regiscope.plans import delivery
-from regiscope.sources import tables
-from support import tables_dir
-
-
-def brute_force(path: str, min_days: int = 30) -> Counter:
-    table = pq.read_table(path, columns=["codeCommuneEtablissement", "dateDernierTraitementEtablissement"])
-    latest = None
-    result = Counter()
-    for code, ts in zip(*(c.to_pylist() for c in table.columns)):
-        late = latest is not None and ts is not None and ts <= latest - dt.timedelta(days=min_days)
-        dpt = code[:2] if code else None
-        if dpt:
-            result[(dpt, "lines")] += 1
-            result[(dpt, "late")] += int(late)
-        if ts is not None and (latest is None or ts > latest):
-            latest = ts
-    return result
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_late_lines_match_a_sequential_pass(spark, folder):
-    path = tables.table_path(tables_dir(folder), "establishments")
-    lines = tables.establishments(spark, tables_dir(folder))
-    out = delivery.late_lines_by_department(lines, block_rows=97)
-    got = Counter()
-    for r in out.collect():
-        got[(r.dpt, "lines")] += r.lines
-        got[(r.dpt, "late")] += r.late_lines
-    assert got == brute_force(path)
-    assert sum(v for (_, kind), v in got.items() if kind == "late") > 0
+
+SCHEMA = "siren string, codeCommuneEtablissement string, dateDernierTraitementEtablissement timestamp"
+
+
+def day(n: int) -> dt.datetime:
+    return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+
+
+def test_late_lines_depend_on_the_rows_and_not_on_their_order(spark):
+    rows = [
+        ("1", "01001", day(0)),  # exactly 30 days behind
+        ("1", "01002", day(1)),  # 29 days behind
+        ("1", None, day(30)),  # no department, but the latest time of its legal unit
+        ("2", "01001", day(0)),  # the only line of its legal unit
+        ("3", "2A004", day(0)),
+        ("3", "2A004", day(0)),  # a repeated line counts again
+        ("3", "01001", day(90)),
+        ("3", "2A004", None),
+        (None, "2A004", day(0)),
+        (None, "2A004", day(90)),
+    ]
+    for order in (rows, rows[::-1]):
+        out = delivery.late_lines_by_department(spark.createDataFrame(order, SCHEMA).repartition(3))
+        assert {tuple(r) for r in out.collect()} == {("01", 4, 1, 0.25), ("2A", 5, 2, 0.4)}
+
+
+def test_an_empty_delivery_gives_no_rows(spark):
+    assert delivery.late_lines_by_department(spark.createDataFrame([], SCHEMA)).count() == 0
