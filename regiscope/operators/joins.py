@@ -20,8 +20,8 @@ BROADCAST_MAX_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, reading at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows, counted where they lie: no row moves for it."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(
