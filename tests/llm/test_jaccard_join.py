@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from regiscope.llm import jaccard_join
 from regiscope.llm.components import connected_components
 from regiscope.llm.jaccard_join import one_per_group, similar_groups
 
@@ -57,6 +58,24 @@ def test_matches_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, g) in found.items() if d == g}
 
 
+def test_shared_passages_keep_every_link(spark, monkeypatch):
+    """Unrelated texts share a passage, some texts chain across groups, and blocks hold three texts."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 3)
+    rng = random.Random(8)
+    passages = [[f"p{k}x{i}" for i in range(50)] for k in range(3)]
+    rows = []
+    for k in range(14):
+        own = [f"o{k}x{i}" for i in range(rng.choice([4, 9, 14, 60]))]
+        for step in range(rng.choice([1, 2, 4])):
+            # Each step replaces more of the text's own words, so the ends of a chain are not linked.
+            changed = [f"c{k}x{step}"] * (2 * step) + own[2 * step :]
+            rows.append((len(rows), " ".join(passages[k % 3] + changed)))
+    rows.append(rows[0])
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
