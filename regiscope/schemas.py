@@ -61,16 +61,22 @@ COMMUNE_COORDINATES = T.StructType(
 
 CODE_LABELS = T.StructType(_text("code", "label"))
 
+OLD_CODE_LABELS = T.StructType(_text("code", "nomenclature", "label"))
+
 TABLE_SCHEMAS = {
     "establishments": ESTABLISHMENTS,
+    "establishments_previous": ESTABLISHMENTS,
     "legal_units": LEGAL_UNITS,
     "commune_coordinates": COMMUNE_COORDINATES,
     "legal_category_labels": CODE_LABELS,
     "activity_labels": CODE_LABELS,
+    "old_activity_labels": OLD_CODE_LABELS,
 }
 
 # Register column names used as defaults by the workflows.
 SIREN = "siren"
+SIRET = "siret"
+HEAD_OFFICE = "etablissementSiege"
 COMMUNE_CODE = "codeCommuneEtablissement"
 LEGAL_CATEGORY = "categorieJuridiqueUniteLegale"
 ACTIVITY = "activitePrincipaleUniteLegale"

@@ -13,6 +13,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def _written_at(spark: SparkSession, path: str) -> int:
+    """When Spark finished writing ``path``, in milliseconds; -1 if it never did."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    store = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(mark).getModificationTime() if store.exists(mark) else -1
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the newest complete version of a table kept by ``replace_table``."""
+    written = {f"{path}/{side}": _written_at(spark, f"{path}/{side}") for side in ("a", "b")}
+    newest = max(written, key=written.__getitem__)
+    return newest if written[newest] >= 0 else None
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the new version of the table at ``path`` and return the version's folder.
+
+    Two versions take turns.  The current one stays readable while the other is written, and it
+    stays current if that write fails.
+    """
+    current = current_version(df.sparkSession, path)
+    spare = f"{path}/b" if current == f"{path}/a" else f"{path}/a"
+    return write_table(df, spare, mode="overwrite")
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -29,6 +29,10 @@ def establishments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "establishments")
 
 
+def establishments_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "establishments_previous")
+
+
 def legal_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "legal_units")
 
@@ -43,3 +47,7 @@ def legal_category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "activity_labels")
+
+
+def old_activity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "old_activity_labels")

@@ -11,10 +11,12 @@ import duckdb
 
 REGISTER_TABLES = [
     "establishments",
+    "establishments_previous",
     "legal_units",
     "commune_coordinates",
     "legal_category_labels",
     "activity_labels",
+    "old_activity_labels",
 ]
 
 

@@ -6,10 +6,10 @@ import inspect
 
 import pytest
 
-from regiscope.queries import departments, geography, registers, storage
+from regiscope.queries import departments, geography, history, profiles, registers, storage
 from support import assert_same_rows, tables_dir
 
-MODULES = [registers, departments, geography, storage]
+MODULES = [registers, departments, geography, storage, history, profiles]
 CASES = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES
