@@ -302,7 +302,9 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> D
         sets.select("doc_id", "n", "key").join(equal, ["n", "key"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")),
         "equal-sets",
     )
-    firsts = sets.where("n > 0").join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    # Repeats are the smaller part: while their ids are few, they are sent to the sets, which stay in place.
+    repeats = staged(members.where("doc_id != first").select("doc_id"), "repeats")
+    firsts = sets.where("n > 0").join(repeats, "doc_id", "left_anti")
     postings = staged(
         grouped_by_gram(
             firsts.select("doc_id", F.posexplode("prefix").alias("at", "gram")).select("gram", "doc_id", "at")
