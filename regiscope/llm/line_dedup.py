@@ -1,15 +1,16 @@
 """Removing blocks of lines that an earlier document already has.
 
-Every line that is long enough to be rare leads from the later documents that have it to the first
-one.  Each such pair of documents is aligned by patience diff: lines that occur once in both, in the
-same order, anchor the alignment, which then grows into the lines around them.  Blocks that were
-moved are matched afterwards.  Aligned blocks go from the later document.  The first document that
-has a line never loses it, so every removed line survives somewhere.
+Every shortest run of neighbouring lines that is long enough to be rare, often a single line, leads
+from the later documents that have it to the first one.  Each such pair of documents is aligned by
+patience diff: lines that occur once in both, in the same order, anchor the alignment, which then
+grows into the lines around them.  Blocks that were moved, or whose lines repeat, are matched
+afterwards by their runs.  Matched blocks go from the later document.  The first document that has a
+line never loses it, so every removed line survives somewhere.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 from regiscope.llm.staging import staged
 
+#: Runs are hashed as polynomials of their lines' hashes, so that long ones cost no more than short ones.
+PRIME, BASE = (1 << 61) - 1, 1_000_003_141_592_653
+
 
 def patience_matches(a: list, b: list) -> list[tuple[int, int]]:
     """Index pairs (i, j) of equal entries of ``a`` and ``b``, rising in both."""
@@ -51,21 +55,38 @@ def patience_matches(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def shortest_runs(lines: list[dict], least: int) -> dict[tuple[int, int], int]:
+    """Hashes of the shortest runs of neighbouring lines with ``least`` characters, by (start, end).
+
+    One run starts and one ends at each line that has enough neighbours on that side.  Together they
+    cover every line of every longer run.
+    """
+    chars, hashes, powers = [0], [0], [1]
+    for x in lines:
+        chars.append(chars[-1] + x["chars"])
+        hashes.append((hashes[-1] * BASE + x["line"]) % PRIME)
+        powers.append(powers[-1] * BASE % PRIME)
+    gaps = [k for k in range(1, len(lines)) if lines[k]["at"] != lines[k - 1]["at"] + 1]
+    spans = set()
+    for low, high in zip([0, *gaps], [*gaps, len(lines)], strict=True):
+        for k in range(low, high):
+            end = max(bisect_left(chars, chars[k] + least), k + 1)
+            if end <= high:
+                spans.add((k, end))
+            start = min(bisect_right(chars, chars[k + 1] - least) - 1, k)
+            if start >= low:
+                spans.add((start, k + 1))
+    return {(i, j): (hashes[j] - hashes[i] * powers[j - i]) % PRIME for i, j in spans}
+
+
 def repeated_lines(earlier: list[dict], later: list[dict], least: int) -> list[int]:
     """Numbers of the lines of ``later`` that lie in blocks which ``earlier`` has too.
 
     Both list a document's shared lines as {at, line, chars} in order.  A block is a run of
     neighbouring lines, and it counts from ``least`` characters on.
     """
-    a, b = [x["line"] for x in earlier], [x["line"] for x in later]
-    matches = dict((j, i) for i, j in patience_matches(a, b))
-    first = {line: i for i, line in reversed(list(enumerate(a)))}
-    for j, line in enumerate(b):
-        if j not in matches and line in first:
-            # A moved line continues the block of the line before it where it can.
-            after = matches.get(j - 1, len(a)) + 1
-            matches[j] = after if after < len(a) and a[after] == line else first[line]
-    out: list[int] = []
+    matches = dict((j, i) for i, j in patience_matches([x["line"] for x in earlier], [x["line"] for x in later]))
+    out: set[int] = set()
     block: list[int] = []
     for j in [*sorted(matches), None]:
         joined = (
@@ -76,11 +97,17 @@ def repeated_lines(earlier: list[dict], later: list[dict], least: int) -> list[i
         )
         if not joined:
             if sum(later[k]["chars"] for k in block) >= least:
-                out += [later[k]["at"] for k in block]
+                out.update(block)
             block = []
         if j is not None:
             block.append(j)
-    return out
+    if len(out) < len(later):
+        known, done = set(shortest_runs(earlier, least).values()), 0
+        for (start, end), run in sorted(shortest_runs(later, least).items()):
+            if run in known:
+                out.update(range(max(start, done), end))
+                done = max(done, end)
+    return [later[k]["at"] for k in sorted(out)]
 
 
 def without_repeated_lines(documents: DataFrame, least_chars: int = 60) -> DataFrame:
@@ -101,9 +128,26 @@ def without_repeated_lines(documents: DataFrame, least_chars: int = 60) -> DataF
     )
     shared = lines.groupBy("line", "chars").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     held = staged(lines.join(shared.where("first != last").drop("last"), ["line", "chars"]), "shared-lines")
-    pairs = held.where((F.col("chars") >= least_chars) & (F.col("first") < F.col("doc"))).select("first", "doc").distinct()
     orders = held.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("at", "line", "chars"))).alias("lines"))
 
+    def join_short_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted({run for (i, j), run in shortest_runs(x.as_py(), least_chars).items() if j - i > 1}) for x in batch.column("lines")]
+            owners = pa.array([k for k, runs in enumerate(found) for _ in runs], pa.int64())
+            columns = [batch.column("id").take(owners), batch.column("hash").take(owners), pa.array([run for runs in found for run in runs], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "run"])
+
+    runs = staged(
+        orders.where(F.exists("lines", lambda x: x["chars"] < least_chars))
+        .select("doc.id", "doc.hash", "lines")
+        .mapInArrow(join_short_lines, "id long, hash long, run long")
+        .select(F.struct("id", "hash").alias("doc"), "run"),
+        "line-runs",
+    )
+    shared_runs = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
+    links = held.where(F.col("chars") >= least_chars).select("first", "doc").union(runs.join(shared_runs, "run").select("first", "doc"))
+    pairs = links.where(F.col("first") < F.col("doc")).distinct()
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = [

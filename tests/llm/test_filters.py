@@ -39,6 +39,24 @@ def test_repeated_lines_leave_the_later_document(spark):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_blocks_of_short_lines_leave_the_later_document(spark):
+    verse = "roses are red\nviolets are blue\nsugar is sweet\nand so are you, my dear"
+    rng = random.Random(3)
+    lines = ["", "ab", "a line of 20 letters", "thirty letters are in this one", "and another thirty of them here", LONG.format(7)]
+    docs = [verse, f"own\n{verse}\nend", "roses are red\nviolets are blue"]
+    docs += ["\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 9))) for _ in range(60)]
+    expected, seen = {}, set()
+    for doc_id, text in enumerate(docs):
+        parts = text.split("\n")
+        blocks = [(i, j) for i in range(len(parts)) for j in range(i + 1, len(parts) + 1) if sum(map(len, parts[i:j])) >= 60]
+        gone = {k for i, j in blocks if tuple(parts[i:j]) in seen for k in range(i, j)}
+        expected[doc_id] = ("\n".join(x for k, x in enumerate(parts) if k not in gone), len(gone))
+        seen |= {tuple(parts[i:j]) for i, j in blocks}
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert expected[1] == ("own\nend", 4) and expected[2][1] == 0
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == expected
+
+
 def brute_force_edits(item, text):
     row = [0] * (len(text) + 1)
     for i, char in enumerate(item, 1):
