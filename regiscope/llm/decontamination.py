@@ -4,11 +4,14 @@ An item may occur with up to a budget of character edits.  Cut into budget + 1 p
 piece must then occur unchanged.  All pieces are searched at once, and around every hit the smallest
 edit distance is computed bit-parallel, one machine-word operation per character and block of the item.
 
-Letter case and the amount of white space make no difference.
+Letter case and the amount of white space make no difference.  Short items whose budget is 0 only
+count as whole words, since they occur inside longer ones by chance.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,8 +22,10 @@ from pyspark.sql import functions as F
 
 #: Edits allowed per 100 characters of an item.
 EDITS_PERCENT = 6
-#: Shorter items occur by chance and are not searched.
-LEAST_CHARS = 30
+#: Shorter items that allow no edits have to be whole words.
+LONG_CHARS = 30
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, where no space separates words.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 #: Characters of benchmark items searched in one pass over the documents; more take more passes.
 BLOCK_CHARS = 16 << 20
 
@@ -29,6 +34,12 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def splits_word(text: str, at: int) -> bool:
+    """Whether a cut before position ``at`` goes through a word or number of ``text``."""
+    around = text[at - 1 : at + 1] if 0 < at < len(text) else ""
+    return around != "" and all(unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in around)
+
+
 def budget(item: str, percent: int) -> int:
     return len(item) * percent // 100
 
@@ -89,6 +100,8 @@ class ItemSearch:
                 # checked around an earlier hit is wide enough for every hit that close to it.
                 if best.get(k) == 0 or abs(start - checked.get(k, -1 << 60)) <= edits:
                     continue
+                if not edits and len(self.items[k]) < LONG_CHARS and (splits_word(text, start) or splits_word(text, end + 1)):
+                    continue
                 checked[k] = start
                 around = text[max(0, start - 2 * edits) : start + len(self.items[k]) + 3 * edits]
                 distance = least_edits(self.items[k], around, edits)
@@ -105,8 +118,9 @@ def item_search(items: tuple[str, ...], percent: int) -> ItemSearch:
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, percent: int = EDITS_PERCENT) -> DataFrame:
     """(doc_id, item_id, edits): the items that each document contains, with their smallest distance.
 
-    An item may differ by ``percent`` edits per 100 characters.  NULL texts, and items of fewer than
-    LEAST_CHARS characters, match nothing.  Rows that repeat a doc_id or an item_id give one row.
+    An item may differ by ``percent`` edits per 100 characters.  NULL and blank texts match nothing.
+    Rows that repeat a doc_id or an item_id give one row.  Very short items occur in many documents;
+    leave them out of ``benchmark`` to ignore them.
     """
     spark = documents.sparkSession
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
@@ -114,7 +128,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, percent: int = ED
     hits = spark.createDataFrame([], "doc_id long, item_id long, edits int")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        known = {item: r.item_id for r in sorted(rows, key=lambda r: -(r.item_id or 0)) if len(item := plain(r.text)) >= LEAST_CHARS}
+        known = {item: r.item_id for r in sorted(rows, key=lambda r: -(r.item_id or 0)) if (item := plain(r.text))}
         shared = spark.sparkContext.broadcast((tuple(known), list(known.values())))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -77,20 +77,28 @@ def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
     text = lambda n: " ".join(rng.choice(words) for _ in range(n))
-    items = [(i, text(20)) for i in range(5)] + [(8, "too short"), (9, None)]
+    items = [(i, text(20)) for i in range(5)] + [(8, "few words"), (9, None)]
     edited = list(items[1][1])
     for at in rng.sample(range(len(edited)), budget(items[1][1], 6)):
         edited[at] = "#"
-    docs = [(1, f"{text(30)}\n{items[0][1].upper()} {text(5)}"), (2, text(9) + "".join(edited)), (3, text(60)), (4, None), (5, "too short"), (6, "")]
+    docs = [(1, f"{text(30)}\n{items[0][1].upper()} {text(5)}"), (2, text(9) + "".join(edited)), (3, text(60)), (4, None), (5, "few words"), (6, "")]
     documents = spark.createDataFrame([(d, t, 0) for d, t in docs], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in benchmark_hits(documents, benchmark).collect()}
-    assert set(found) == {(1, 0), (2, 1)}
+    assert set(found) == {(1, 0), (2, 1), (5, 8)}
     assert found[1, 0] == 0 < found[2, 1] <= budget(items[1][1], 6)
-    assert {r.doc_id for r in without_benchmark(documents, benchmark).collect()} == {3, 4, 5, 6}
+    assert {r.doc_id for r in without_benchmark(documents, benchmark).collect()} == {3, 4, 6}
     assert benchmark_hits(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = [(1, "Paris"), (2, "12"), (3, "what is a prime number?"), (4, " \n"), (5, "\u9996\u90fd")]
+    docs = [(1, "a comparison of 112 towns"), (2, "comparison: PARIS, 12."), (3, "so what is a prime numbr?"), (4, "\u6cd5\u56fd\u9996\u90fd\u5df4\u9ece")]
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(map(tuple, benchmark_hits(documents, benchmark).collect())) == [(2, 1, 0), (2, 2, 0), (3, 3, 1), (4, 5, 0)]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented prose; bad texts shout, and toxic ones hold one of two made-up insults."""
