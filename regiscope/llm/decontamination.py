@@ -115,41 +115,54 @@ def item_search(items: tuple[str, ...], percent: int) -> ItemSearch:
     return ItemSearch(items, percent)
 
 
+def plain_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pa.array([plain(x.as_py()) for x in batch.column("text")], pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("item_id"), texts], ["item_id", "item"])
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, percent: int = EDITS_PERCENT) -> DataFrame:
     """(doc_id, item_id, edits): the items that each document contains, with their smallest distance.
 
     An item may differ by ``percent`` edits per 100 characters.  NULL and blank texts match nothing.
-    Rows that repeat a doc_id or an item_id give one row.  Very short items occur in many documents;
+    Rows that repeat a doc_id or an item_id give one row.  A text that several items share is
+    searched once and found for each of them.  Very short items occur in many documents;
     leave them out of ``benchmark`` to ignore them.
     """
     spark = documents.sparkSession
-    items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
-    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // BLOCK_CHARS)
-    hits = spark.createDataFrame([], "doc_id long, item_id long, edits int")
+    items = (
+        benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+        .mapInArrow(plain_items, "item_id long, item string")
+        .where("item != ''")
+        .withColumn("item_hash", F.xxhash64("item"))
+    )
+    distinct = items.select("item", "item_hash").distinct()
+    blocks = -(-(distinct.agg(F.sum(F.length("item"))).first()[0] or 1) // BLOCK_CHARS)
+    hits = spark.createDataFrame([], "doc_id long, item_hash long, edits int")
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        known = {item: r.item_id for r in sorted(rows, key=lambda r: -(r.item_id or 0)) if (item := plain(r.text))}
-        shared = spark.sparkContext.broadcast((tuple(known), list(known.values())))
+        rows = distinct.where(F.pmod("item_hash", F.lit(blocks)) == block).collect()
+        shared = spark.sparkContext.broadcast((tuple(r.item for r in rows), [r.item_hash for r in rows]))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            texts, ids = shared.value
+            texts, hashes = shared.value
             finder = item_search(texts, percent)
             for batch in batches:
                 out = [
-                    (doc_id, ids[k], edits)
+                    (doc_id, hashes[k], edits)
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
                     for k, edits in finder.found(plain(text.as_py())).items()
                 ]
                 columns = zip(*out, strict=True) if out else ([], [], [])
                 kinds = (pa.int64(), pa.int64(), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "edits"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "item_hash", "edits"])
 
         found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        hits = hits.union(found.mapInArrow(search, "doc_id long, item_id long, edits int"))
-    return hits.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+        hits = hits.union(found.mapInArrow(search, "doc_id long, item_hash long, edits int"))
+    owners = items.select("item_hash", "item_id").distinct()
+    return hits.join(owners, "item_hash").groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, percent: int = EDITS_PERCENT) -> DataFrame:
     """``documents`` without those that contain a benchmark item; all columns stay."""
-    leaks = benchmark_hits(documents, benchmark, percent).select(F.col("doc_id").alias("leaking")).distinct()
+    leaks = benchmark_hits(documents, benchmark.dropDuplicates(["text"]), percent).select(F.col("doc_id").alias("leaking")).distinct()
     return documents.join(leaks, F.col("doc_id") == F.col("leaking"), "left_anti")

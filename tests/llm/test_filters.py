@@ -99,6 +99,15 @@ def test_short_benchmark_items_are_found_as_whole_words(spark):
     assert sorted(map(tuple, benchmark_hits(documents, benchmark).collect())) == [(2, 1, 0), (2, 2, 0), (3, 3, 1), (4, 5, 0)]
 
 
+def test_benchmark_items_with_one_text_are_all_found(spark):
+    question = "Which river flows through the old town of the capital?"
+    items = [(1, question), (2, question), (3, question.upper().replace(" ", "  ")), (3, question), (4, "another question that no text has")]
+    documents = spark.createDataFrame([(1, f"Quiz. {question}"), (2, "nothing")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(map(tuple, benchmark_hits(documents, benchmark).collect())) == [(1, 1, 0), (1, 2, 0), (1, 3, 0)]
+    assert [r.doc_id for r in without_benchmark(documents, benchmark).collect()] == [2]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented prose; bad texts shout, and toxic ones hold one of two made-up insults."""
