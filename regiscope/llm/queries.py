@@ -5,15 +5,23 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscope.llm import (
     decontamination,
+    fill_in_middle,
+    importance_resampling,
     jaccard_join,
     line_dedup,
     neighbours,
     packing,
+    piece_encoding,
     quality,
     substring_dedup,
     token_counts,
@@ -104,3 +112,47 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 200-byte strings that occur more than once."""
     return substring_dedup.without_repeated_strings(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document was cut for filling in the middle, with digests of the new text and of the text got back."""
+    cut = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    original = fill_in_middle.original_text(F.col("text"), F.col("form"))
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original, 256).alias("restored_sha256"),
+    )
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them.  ``model`` lies in TOKENIZER_DIR."""
+    pieces = piece_encoding.piece_model(os.path.join(os.environ["TOKENIZER_DIR"], model))
+    encoded = piece_encoding.encoded_texts(table(spark, tables_dir, "documents"), pieces)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [row.values.to_numpy().astype("<u4").tobytes() for row in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
+                    batch.column("text"),
+                ],
+                ["doc_id", "n_tokens", "ids_sha256", "text"],
+            )
+
+    decoded = piece_encoding.decoded_texts(encoded, pieces)
+    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, text string").select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five in a hundred documents, drawn by their likeness to the benchmark's texts; all documents have a row."""
+    return importance_resampling.resampled(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
