@@ -2,7 +2,7 @@
 
 A text is first normalised: the model's character map replaces the longest sequence that starts at
 each place, and spaces become visible marks.  For every normalised byte the original place is kept.
-The normalised text is then encoded word by word, and each piece is projected back to original bytes.
+The normalised text is then encoded, and each piece is projected back to original bytes.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,6 @@ from regiscope.llm.staging import text_chunks
 
 MARK = "▁"  # stands for a space
 MARK_BYTES = np.frombuffer(MARK.encode(), np.uint8)
-WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words kept with their ids by each task, and the longest one that is worth keeping.
-KEPT_WORDS, KEPT_LENGTH = 200_000, 40
 #: Bytes of one text that are turned into arrays at a time.
 WINDOW = 1 << 20
 
@@ -125,7 +121,6 @@ class PieceEncoder:
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         self.processor = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.ends = [[i] if i >= 0 else [] for i in (self.processor.bos_id(), self.processor.eos_id())]
-        self.known: dict[str, np.ndarray] = {}
 
     def normalised(self, data: np.ndarray, first: bool, last: bool) -> tuple[bytes, np.ndarray]:
         """The normalised bytes of one stretch, and where each of them comes from."""
@@ -145,21 +140,12 @@ class PieceEncoder:
         out[marks] = np.tile(MARK_BYTES, int(marks.sum()) // 3)
         return out.tobytes(), origin
 
-    def word_ids(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word; no piece crosses words, so they can be encoded one by one."""
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        found = dict(zip(new, self.processor.encode(new, num_threads=1), strict=True)) if new else {}
-        self.known.update((w, ids) for w, ids in found.items() if len(w) <= KEPT_LENGTH)
-        return [self.known[w] if w in self.known else found[w] for w in words]
-
     def encode(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, starts, ends) of one text given as UTF-8 bytes, begin and end ids included."""
         ids, starts, stops = [self.ends[0]], [[0] * len(self.ends[0])], [[0] * len(self.ends[0])]
         for start, end in self.map.windows(data):
             text, origin = self.normalised(data[start:end], start == 0, end == len(data))
-            some = np.fromiter(chain.from_iterable(self.word_ids(WORDS.findall(text.decode()))), np.int32)
+            some = self.processor.encode_as_numpy(text.decode())  # no piece crosses the words where stretches meet
             place = np.r_[0, np.cumsum(self.lengths[some])]
             origin = np.r_[origin, end - start] + start
             ids.append(some)
