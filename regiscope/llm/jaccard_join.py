@@ -19,7 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscope.llm.components import connected_components
@@ -213,34 +213,29 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 def pairs_between_components(postings: DataFrame, labels: DataFrame, stats: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) that share a prefix n-gram, lie in different components and pass all filters.
 
-    Only n-grams whose texts lie in several components take part.  The positional filter adds up what
-    can still follow the shared n-gram in both orders.  The texts of a very common n-gram are dealt
-    into blocks, and each pair of blocks is compared on its own.
-
-    A shared passage gives many n-grams that the same texts have.  They count as one, at the place of
-    the first of them, so those texts are compared once.  Should two different sets of texts get one
-    hash, they are compared together, and no pair is lost.
+    Only n-grams whose texts lie in several components take part.  Texts that share a passage share many
+    of its n-grams.  So n-grams are put together by the smallest doc_id that has them, and their texts
+    are compared once, each at the place of its first n-gram.  The positional filter adds up what can
+    still follow there in both orders.  The texts of a large group are dealt into blocks, and each pair
+    of blocks is compared on its own.
     """
-    gram = Window.partitionBy("gram")
-    placed = postings.join(labels, "doc_id").withColumns(
-        {
-            "lo": F.min("component").over(gram),
-            "hi": F.max("component").over(gram),
-            "texts": F.count("*").over(gram),
-            "holders": F.bit_xor(F.xxhash64("doc_id")).over(gram),
-        }
+    placed = postings.join(labels, "doc_id").select("gram", "doc_id", "at", "component")
+    across = (
+        placed.groupBy("gram")
+        .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("doc_id").alias("leader"))
+        .where("lo != hi")
+        .select("gram", "leader")
+    )
+    led = staged(
+        placed.join(across, "gram").groupBy("leader", "doc_id", "component").agg(F.min("at").alias("at")), "led"
     )
-    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
+    blocks = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = (
-        placed.where("lo != hi")
-        .select("doc_id", "at", "component", "holders", blocks.alias("blocks"))
-        .repartition("doc_id")
-        .groupBy("doc_id", "component", "holders", "blocks")
-        .agg(F.min("at").alias("at"))
+        led.join(blocks, "leader")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", other)
-        .withColumn("tile", F.xxhash64("holders", F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("tile", F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")))
         .join(stats, "doc_id")
         .select("tile", "doc_id", "n", "at", "component", "block", "parts")
     )
@@ -319,7 +314,8 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> D
     tied = connected_components(links)
     component = F.coalesce("component", "doc_id").alias("component")
     labels = staged(stats.join(tied, F.col("doc_id") == F.col("node"), "left").select("doc_id", component), "labels")
-    rest = staged(pairs_between_components(postings, labels, stats, percent), "rest")
+    # The pairs that the first round turned down need no second look.
+    rest = staged(pairs_between_components(postings, labels, stats, percent).join(near, ["a", "b"], "left_anti"), "rest")
     more = staged(verified(rest, texts_of(rest, documents), width, percent), "links")
     groups = connected_components(links.union(more))
     return members.join(groups, F.col("first") == F.col("node"), "left").select(
