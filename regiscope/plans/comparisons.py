@@ -19,6 +19,10 @@ class RegisterHistory:
 
     root: str
 
+    def has(self, spark: SparkSession, delivery: str) -> bool:
+        """Whether the delivery was stored, in this session or an earlier one."""
+        return current_version(spark, f"{self.root}/{delivery}") is not None
+
     def keep(self, delivery: str, merged: DataFrame) -> DataFrame:
         """Store a delivery's merged register, in place of what was stored for that delivery only."""
         return read_stored(merged.sparkSession, replace_table(merged, f"{self.root}/{delivery}"), like=merged)
@@ -61,7 +65,7 @@ def delivery_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
         change.alias("change"),
         F.concat_ws(",", *differing).alias("changed_columns"),
     )
-    return compared.where("changed_columns != ''").withColumn(
+    return compared.where("change != 'changed' OR changed_columns != ''").withColumn(
         "changed_columns", F.when(F.col("change") == "changed", F.col("changed_columns"))
     )
 

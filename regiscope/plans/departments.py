@@ -27,6 +27,7 @@ from regiscope.schemas import (
     NOMENCLATURE,
     SIREN,
 )
+from regiscope.session import shared_dir
 
 DEPARTMENT_TARGETS = (LEGAL_CATEGORY, ACTIVITY)
 
@@ -74,8 +75,12 @@ def top_legal_categories_by_department(
 
     NULL codes drop, codes are normalised to plain integers, unknown codes drop
     and the rest are decoded *before* ranking; ties go to the smaller code.
+
+    The counts are checkpointed first.  Otherwise Spark would test the codes below the counting,
+    once per line of the register instead of once per count.
     """
-    rows = legal_counts.where(F.col("code").isNotNull()).select(
+    shared_dir(legal_counts.sparkSession)
+    rows = legal_counts.checkpoint().where(F.col("code").isNotNull()).select(
         normalize_code("code").alias("code"), "count", DEPARTMENT
     )
     return _rank_labelled(rows, labels, n)

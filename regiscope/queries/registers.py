@@ -7,6 +7,8 @@ plain SQL over the tables (DuckDB dialect) and serve as reference queries.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from regiscope.schemas import (
 )
 from regiscope.session import new_run_dir, shared_dir
 from regiscope.sources import tables
-from regiscope.sources.storage import read_stored, write_table
+from regiscope.sources.storage import read_stored, replace_table, write_table
 
 MERGED_TABLE = "unite_etab_joined"
 LOCATED_TABLE = "activity_category_postal_codes"
@@ -42,14 +44,15 @@ LOCATED_TABLE = "activity_category_postal_codes"
 def register_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every establishment line joined to its legal unit, with its department.
 
-    The merged register is stored as ``unite_etab_joined`` in the shared folder, where a
-    rerun replaces it.  The stored table is returned, so later steps read Parquet instead
-    of recomputing the join.
+    The merged register is stored as ``unite_etab_joined``, once for each folder of tables, and a
+    rerun replaces it.  The stored table is returned, so later steps read Parquet instead of
+    recomputing the join.
     """
     merged = register.register_merge(
         tables.establishments(spark, tables_dir), tables.legal_units(spark, tables_dir)
     )
-    path = write_table(merged, f"{shared_dir(spark)}/{MERGED_TABLE}", mode="overwrite")
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
+    path = replace_table(merged, f"{shared_dir(spark)}/{MERGED_TABLE}/{source}")
     return read_stored(spark, path, like=merged)
 
 

@@ -76,6 +76,20 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder of tables that later sessions use again.
+
+    The setting ``spark.regiscope.store`` names it.  Without the setting it is the configured checkpoint
+    folder itself, not the part of it that Spark makes for one session.
+    """
+    return (
+        spark.conf.get("spark.regiscope.store", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or shared_dir(spark)
+    )
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared folder that no earlier run has used."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

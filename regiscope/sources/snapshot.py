@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiscope.sources.storage import write_table
+from regiscope.sources.storage import current_version, replace_table
 
 
 def snapshot_refresh(
     delivery: DataFrame, table_path: str, files: int | None = None
 ) -> str:
-    """Replace the table at ``table_path`` with the delivered rows, whole.
+    """Replace the table at ``table_path`` with the delivered rows, whole; returns the folder that holds them.
 
-    The delivery is written in overwrite mode, so no row of an earlier snapshot
-    survives and a second refresh never fails because the table exists.  The
-    delivery must not be read from ``table_path`` itself.
+    No row of an earlier snapshot survives.  The earlier one stays in force until the new one is
+    complete, so a failed write loses nothing.
     """
-    return write_table(delivery, table_path, files=files, mode="overwrite")
+    return replace_table(delivery, table_path, files)
 
 
 def read_snapshot(spark: SparkSession, table_path: str, like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).parquet(table_path)
+    """The snapshot in force; a plain table that was never refreshed is read as it is."""
+    return spark.read.schema(like.schema).parquet(current_version(spark, table_path) or table_path)

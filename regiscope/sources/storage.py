@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -27,7 +28,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return newest if written[newest] >= 0 else None
 
 
-def replace_table(df: DataFrame, path: str) -> str:
+def replace_table(df: DataFrame, path: str, files: int | None = None) -> str:
     """Write ``df`` as the new version of the table at ``path`` and return the version's folder.
 
     Two versions take turns.  The current one stays readable while the other is written, and it
@@ -35,7 +36,15 @@ def replace_table(df: DataFrame, path: str) -> str:
     """
     current = current_version(df.sparkSession, path)
     spare = f"{path}/b" if current == f"{path}/a" else f"{path}/a"
-    return write_table(df, spare, mode="overwrite")
+    return write_table(df, spare, files, mode="overwrite")
+
+
+def files_mark(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes whenever a file below ``paths`` does, from their names, sizes and times alone."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    told = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    found = listed.select(told.alias("file")).agg(F.count("*").alias("n"), F.sum("file").alias("sum")).first()
+    return f"{found['n']}-{abs(int(found['sum'] or 0)):x}"
 
 
 def write_table(

@@ -84,11 +84,23 @@ def test_snapshot_refresh_replaces_whole_table(spark, scratch):
     path = f"{scratch}/table"
     ab = spark.createDataFrame([("a",), ("b",)], "k string")
     bc = spark.createDataFrame([("b",), ("c",)], "k string")
+    ab.write.parquet(path)
+    assert rows(snapshot.read_snapshot(spark, path, ab)) == Counter({("a",): 1, ("b",): 1})
     snapshot.snapshot_refresh(ab, path)
     snapshot.snapshot_refresh(bc, path)
-    assert rows(spark.read.parquet(path)) == Counter({("b",): 1, ("c",): 1})
-    snapshot.snapshot_refresh(bc, path)
-    assert rows(spark.read.parquet(path)) == Counter({("b",): 1, ("c",): 1})
+    assert rows(snapshot.read_snapshot(spark, path, ab)) == Counter({("b",): 1, ("c",): 1})
+    assert rows(spark.read.parquet(snapshot.snapshot_refresh(bc, path))) == Counter({("b",): 1, ("c",): 1})
+    assert rows(snapshot.read_snapshot(spark, path, ab)) == Counter({("b",): 1, ("c",): 1})
+
+
+def test_failed_refresh_keeps_the_earlier_snapshot(spark, scratch):
+    path = f"{scratch}/table"
+    ab = spark.createDataFrame([("a",), ("b",)], "k string")
+    for _ in range(2):
+        snapshot.snapshot_refresh(ab, path)
+    with pytest.raises(Exception, match="delivery is broken"):
+        snapshot.snapshot_refresh(ab.select(F.raise_error(F.lit("delivery is broken")).cast("string").alias("k")), path)
+    assert rows(snapshot.read_snapshot(spark, path, ab)) == Counter({("a",): 1, ("b",): 1})
 
 
 def test_extract_sink_skips_empty_targets_and_writes_no_index(spark, scratch):
