@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regiscope.plans import comparisons
+from regiscope.plans.periods import EstablishmentPeriods
 from regiscope.plans.register import register_merge
-from regiscope.queries.sql import ESTABLISHMENT_COLUMNS, MERGED_SELECT, with_ctes
-from regiscope.session import shared_dir
+from regiscope.plans.totals import DepartmentTotals
+from regiscope.queries.sql import DEPARTMENT_COUNTS_CTE, ESTABLISHMENT_COLUMNS, MERGED_CTE, MERGED_SELECT, with_ctes
+from regiscope.session import lasting_dir
 from regiscope.sources import tables
+from regiscope.sources.storage import files_mark
 
 
 def register_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both deliveries' merged registers kept side by side, and their department counts compared.
 
-    Every delivery folder has its own history in the shared folder.
+    A delivery is stored under a name that its files give it.  A later run, in this session or another,
+    finds it there and merges only what is new.
     """
-    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
-    history = comparisons.RegisterHistory(f"{shared_dir(spark)}/register-history/{source}")
+    history = comparisons.RegisterHistory(f"{lasting_dir(spark)}/register-history")
     units = tables.legal_units(spark, tables_dir)
-    history.keep("previous", register_merge(tables.establishments_previous(spark, tables_dir), units))
-    history.keep("current", register_merge(tables.establishments(spark, tables_dir), units))
-    return comparisons.department_count_changes(history.read(spark, "previous"), history.read(spark, "current"))
+    stored = []
+    for name in ("establishments_previous", "establishments"):
+        delivery = f"{name}-{_delivery_mark(spark, tables_dir, name, 'legal_units')}"
+        if not history.has(spark, delivery):
+            history.keep(delivery, register_merge(tables.read_table(spark, tables_dir, name), units))
+        stored.append(history.read(spark, delivery))
+    return comparisons.department_count_changes(*stored)
+
+
+def _delivery_mark(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    return files_mark(spark, *[tables.table_path(tables_dir, name) for name in names])
 
 
 REGISTER_HISTORY_SQL = with_ctes(
@@ -69,3 +80,45 @@ HEAD_OFFICE_MOVES_SQL = (
     "SELECT dpt, count(*) FILTER (WHERE now) AS became, count(*) FILTER (WHERE was) AS ceased "
     "FROM moves WHERE now != was AND dpt IS NOT NULL GROUP BY dpt"
 )
+
+
+def department_counts_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department counts of the current delivery, from those stored for the one before it and what changed since.
+
+    The counts are kept for each pair of deliveries, so a later run finds them up to date.
+    """
+    previous, current = tables.establishments_previous(spark, tables_dir), tables.establishments(spark, tables_dir)
+    units = tables.legal_units(spark, tables_dir)
+    mark = _delivery_mark(spark, tables_dir, "establishments_previous", "establishments", "legal_units")
+    totals = DepartmentTotals(f"{lasting_dir(spark)}/department-totals/{mark}")
+    if totals.delivery(spark) is None:
+        totals.start("previous", previous, units)
+    totals.apply("current", current, "previous", previous, units)
+    return totals.read(spark)
+
+
+DEPARTMENT_COUNTS_FROM_CHANGES_SQL = with_ctes(MERGED_CTE, DEPARTMENT_COUNTS_CTE) + "SELECT * FROM dept_counts"
+
+#: When the two deliveries were made.
+PREVIOUS_DELIVERY, CURRENT_DELIVERY = dt.date(2024, 10, 1), dt.date(2025, 1, 1)
+
+
+def establishment_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every establishment's history over both deliveries: from when until when it had which values."""
+    mark = _delivery_mark(spark, tables_dir, "establishments_previous", "establishments")
+    periods = EstablishmentPeriods(f"{lasting_dir(spark)}/establishment-periods/{mark}")
+    if periods.last_delivery(spark) is None:
+        periods.add(PREVIOUS_DELIVERY, tables.establishments_previous(spark, tables_dir))
+    periods.add(CURRENT_DELIVERY, tables.establishments(spark, tables_dir))
+    return periods.read(spark)
+
+
+LINE_SQL = ", ".join(["siren", *ESTABLISHMENT_COLUMNS])
+
+ESTABLISHMENT_PERIODS_SQL = (
+    f"WITH p AS (SELECT DISTINCT {LINE_SQL} FROM establishments_previous), c AS (SELECT DISTINCT {LINE_SQL} FROM establishments), "
+    "alike AS (SELECT * FROM p INTERSECT SELECT * FROM c) "
+    "SELECT *, DATE '2024-10-01' AS valid_from, CAST(NULL AS DATE) AS valid_to FROM alike "
+    "UNION ALL SELECT *, DATE '2024-10-01', DATE '2025-01-01' FROM (SELECT * FROM p EXCEPT SELECT * FROM alike) "
+    "UNION ALL SELECT *, DATE '2025-01-01', NULL FROM (SELECT * FROM c EXCEPT SELECT * FROM alike)"
+)

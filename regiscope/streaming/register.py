@@ -6,6 +6,7 @@ Structured Streaming; the legal units and dictionaries are static tables.
 * ``start_register_merge`` writes every micro-batch's merged lines to a folder
   named by the micro-batch id, in overwrite mode, so a micro-batch replayed after
   a restart replaces its own output and no line is lost or written twice.
+* ``start_merge_of_both_registers`` does the same while the legal units arrive as a stream too.
 * ``start_department_counts`` folds every micro-batch into running counts per
   (target, code, dpt), kept as versions keyed by micro-batch id (no watermark:
   late lines count like any other), and republishes the full, bounded count
@@ -30,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from regiscope.operators.counts import counts_multi_target
 from regiscope.plans import departments, register
 from regiscope.plans.register import department_expr, has_department, merged_key_counts
-from regiscope.schemas import DEPARTMENT, ESTABLISHMENTS, LEGAL_CATEGORY
+from regiscope.schemas import DEPARTMENT, ESTABLISHMENTS, LEGAL_CATEGORY, LEGAL_UNITS
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -104,6 +105,48 @@ def start_register_merge(
     return _start(writer, available_now, processing_time).start()
 
 
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
+
+
+def start_merge_of_both_registers(
+    spark: SparkSession,
+    lines_dir: str,
+    units_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Merge establishment lines and legal units while both arrive as Parquet files.
+
+    A line that comes before its legal unit waits for it, however long that takes, and is merged by the
+    micro-batch that brings the unit.  Neither the order of arrival nor a stop changes the merged rows.
+    Read the table at ``output_dir`` with ``read_merged``.
+
+    Spark keeps the lines and units in its state, spread by siren over as many parts as the session has
+    shuffle partitions at the first start.  No time limit ends the wait, so the state grows with the
+    registers; it is kept on the executors' disks and in ``checkpoint_dir``, not in memory.
+    """
+    units = spark.readStream.schema(LEGAL_UNITS).parquet(units_dir)
+    merged = register.register_merge(arriving_lines(spark, lines_dir), units, join_hint=None)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(spark, output_dir, checkpoint_dir, batch_id))
+
+    writer = merged.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
+    # A query keeps the settings that its session has when it starts.
+    before = {key: spark.conf.get(key, None) for key in ON_DISK_STATE}
+    for key, value in ON_DISK_STATE.items():
+        spark.conf.set(key, value)
+    try:
+        return _start(writer, available_now, processing_time).start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def read_merged(spark: SparkSession, output_dir: str, legal_units: DataFrame) -> DataFrame:
     """The merged table written by ``start_register_merge`` (all micro-batch folders)."""
     schema = register.register_merge(

@@ -26,7 +26,7 @@ def test_query_matches_reference_sql(spark, module, name, folder):
     assert_same_rows(df, getattr(module, name.upper() + "_SQL"), path)
 
 
-APPROXIMATE = {"approx_distinct_legal_units_by_department", "approx_quantile_domain"}
+APPROXIMATE = {"approx_distinct_legal_units_by_department", "approx_quantile_domain", "legal_units_in_department_sets"}
 
 
 def test_every_query_has_reference_sql_or_is_approximate():
@@ -64,3 +64,17 @@ def test_approx_quantile_domain_within_rank_bounds(spark, folder):
     ).collect()[0]
     (est,) = geography.approx_quantile_domain(spark, path).collect()
     assert bounds.lo <= est.intensity_max_estimate <= bounds.hi
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_department_pairs_within_five_percent(spark, folder):
+    path = tables_dir(folder)
+    merged = registers.register_merge(spark, path).where("dpt IS NOT NULL").select("dpt", "siren").distinct().collect()
+    units = {}
+    for r in merged:
+        units.setdefault(r.dpt, set()).add(r.siren)
+    found = profiles.legal_units_in_department_sets(spark, path).collect()
+    assert sorted((r.dpt_a, r.dpt_b) for r in found) == [(a, b) for a in sorted(units) for b in sorted(units) if a < b]
+    for r in found:
+        exact = len(units[r.dpt_a] | units[r.dpt_b])
+        assert abs(r.legal_units_estimate - exact) <= 0.05 * exact
