@@ -64,7 +64,11 @@ def normalize_code(code: str | Column) -> Column:
     ``5499.0`` gives ``5499`` and ``0100`` gives ``100`` (the integer part, in
     plain decimal); NULL or text that is not a number gives NULL.  The digits are
     taken from the text, so long codes come out exactly; an exponent moves the point.
+
+    Nearly all codes are plain integers already.  One short test finds them, so the work for
+    the others is not done per row, wherever Spark moves this expression.
     """
+    as_is = _col(code).rlike("^(?:0|[1-9][0-9]{0,99})$")
     text = F.btrim(_col(code), F.lit(WHITE_SPACE))
     value = parse_number(code)
     whole, rest, power = (
@@ -73,7 +77,7 @@ def normalize_code(code: str | Column) -> Column:
     length = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
     digits = F.regexp_replace(F.rpad(F.concat(whole, rest), length, F.lit("0")), "^0+", "")
     sign = F.when(value < 0, "-").otherwise("")
-    return F.when(F.abs(value) < 1, "0").when(value.isNotNull(), F.concat(sign, digits))
+    return F.when(as_is, _col(code)).when(F.abs(value) < 1, "0").when(value.isNotNull(), F.concat(sign, digits))
 
 
 def scale_linear_clamped(
