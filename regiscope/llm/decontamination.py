@@ -164,5 +164,5 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, percent: int = ED
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, percent: int = EDITS_PERCENT) -> DataFrame:
     """``documents`` without those that contain a benchmark item; all columns stay."""
-    leaks = benchmark_hits(documents, benchmark.dropDuplicates(["text"]), percent).select(F.col("doc_id").alias("leaking")).distinct()
-    return documents.join(leaks, F.col("doc_id") == F.col("leaking"), "left_anti")
+    leaks = benchmark_hits(documents, benchmark.dropDuplicates(["text"]), percent).select("doc_id").distinct()
+    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)

@@ -326,5 +326,5 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> D
 def one_per_group(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest doc_id stays."""
     groups = similar_groups(documents, width, percent)
-    repeats = groups.where("component_id != doc_id").select(F.col("doc_id").alias("repeat"))
-    return documents.join(repeats, F.col("doc_id") == F.col("repeat"), "left_anti")
+    repeats = groups.where("component_id != doc_id").select("doc_id")
+    return documents.join(repeats, "doc_id", "left_anti").select(*documents.columns)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiscope.llm.staging import staged
+from regiscope.llm.staging import free_name, staged
 
 #: Runs are hashed as polynomials of their lines' hashes, so that long ones cost no more than short ones.
 PRIME, BASE = (1 << 61) - 1, 1_000_003_141_592_653
@@ -110,16 +110,17 @@ def repeated_lines(earlier: list[dict], later: list[dict], least: int) -> list[i
     return [later[k]["at"] for k in sorted(out)]
 
 
-def without_repeated_lines(documents: DataFrame, least_chars: int = 60) -> DataFrame:
-    """``documents`` with shortened texts, and ``lines_removed``, the number of lines each one lost.
+def without_repeated_lines(documents: DataFrame, least_chars: int = 60, column: str = "lines_removed") -> DataFrame:
+    """``documents`` with shortened texts, and in ``column`` the number of lines each one lost.
 
     Lines end at ``\\n``.  Blocks of fewer than ``least_chars`` characters stay.  Earlier means a
     smaller doc_id, then the smaller text hash.  Rows equal in doc_id and text are one document and
     stay alike; rows with a NULL doc_id or text stay as they are.  Other columns pass through.
     """
-    documents = documents.drop("lines_removed")
-    marked = documents.withColumn("_text_hash", F.xxhash64("text"))
-    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.col("_text_hash").alias("hash"))
+    documents = documents.drop(column)
+    text_hash, found_id, found_hash, lost_lines = (free_name(documents, c) for c in ("text_hash", "found_id", "found_hash", "lost_lines"))
+    marked = documents.withColumn(text_hash, F.xxhash64("text"))
+    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.col(text_hash).alias("hash"))
     lines = staged(
         marked.where("doc_id IS NOT NULL AND text IS NOT NULL")
         .select(key.alias("doc"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
@@ -161,8 +162,8 @@ def without_repeated_lines(documents: DataFrame, least_chars: int = 60) -> DataF
         .join(orders.select(F.col("doc").alias("first"), F.col("lines").alias("earlier")), "first")
         .select("doc.id", "doc.hash", "earlier", "later")
         .mapInArrow(align, "id long, hash long, gone array<int>")
-        .groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash"))
-        .agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone"))
+        .groupBy(F.col("id").alias(found_id), F.col("hash").alias(found_hash))
+        .agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias(lost_lines))
     )
 
     names = documents.columns
@@ -170,13 +171,13 @@ def without_repeated_lines(documents: DataFrame, least_chars: int = 60) -> DataF
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, lost in zip(batch.column("text"), batch.column("_gone"), strict=True):
+            for text, lost in zip(batch.column("text"), batch.column(lost_lines), strict=True):
                 text, lost = text.as_py(), set(lost.as_py() or ())
                 counts.append(len(lost))
                 texts.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in lost) if lost else text)
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int32())], [*names, "lines_removed"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int32())], [*names, column])
 
-    joined = marked.join(gone, (F.col("doc_id") == F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    schema = documents.withColumn("lines_removed", F.lit(0)).schema
-    return joined.select(*names, "_gone").mapInArrow(shorten, schema)
+    joined = marked.join(gone, (F.col("doc_id") == F.col(found_id)) & (F.col(text_hash) == F.col(found_hash)), "left")
+    schema = documents.withColumn(column, F.lit(0)).schema
+    return joined.select(*names, lost_lines).mapInArrow(shorten, schema)

@@ -185,18 +185,18 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, rows: int = TRA
     return fitted_network(inputs, table.column("quality").to_numpy(), vectors)
 
 
-def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``documents`` with ``score`` (0 to 1, higher is better), judged on the whole text alone.
+def with_quality(documents: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """``documents`` with a score in ``column`` (0 to 1, higher is better), judged on the whole text alone.
 
-    NULL, empty and blank texts get the score of a text without words.  A ``score`` column that is
+    NULL, empty and blank texts get the score of a text without words.  A column of that name that is
     already there is replaced.
     """
-    documents = documents.drop("score")
+    documents = documents.drop(column)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             scores = shared.value.scores(pooled(chunk.column("text"), shared.value.vectors)).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(scores)], [*chunk.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(scores)], [*chunk.schema.names, column])
 
-    return documents.mapInArrow(judge, documents.withColumn("score", F.lit(0.0)).schema)
+    return documents.mapInArrow(judge, documents.withColumn(column, F.lit(0.0)).schema)

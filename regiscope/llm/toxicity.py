@@ -122,10 +122,10 @@ def fitted_chain(slots: Sequence[np.ndarray], labels: np.ndarray) -> list[Linear
 
 
 def train_chain(documents: DataFrame, labels: DataFrame, categories: list[str], rows: int = TRAINING_ROWS) -> list[LinearModel]:
-    """Learn the 0/1 ``categories`` of ``labels`` (with doc_id) in their order; NULL counts as 0."""
-    marks = [F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(f"c{i}") for i, c in enumerate(categories)]
+    """Learn the 0/1 ``categories`` of ``labels`` (with doc_id) in their order; rows that lack a mark are left out."""
+    marks = [F.col(c).cast("int").alias(f"c{i}") for i, c in enumerate(categories)]
     names = [f"c{i}" for i in range(len(categories))]
-    sample = labels.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("labelled"), *marks).distinct()
+    sample = labels.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("labelled"), *marks).dropna().distinct()
     sample = sample.orderBy(F.xxhash64("labelled"), *names).limit(rows)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
