@@ -7,22 +7,30 @@ and read again as the next stage's documents.  All but the last return the colum
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regiscope.llm import decontamination, jaccard_join, line_dedup, packing, quality
 from regiscope.llm.queries import GOOD, table
-from regiscope.llm.staging import staged
+from regiscope.llm.staging import free_name, staged
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.train_quality_model(docs, table(spark, tables_dir, "labels"))
-    return quality.with_quality(docs, model).where(f"score >= {GOOD}").select(*docs.columns)
+    score = free_name(docs, "score")
+    return quality.with_quality(docs, model, score).where(F.col(score) >= GOOD).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out line blocks that earlier documents have; documents left without any text go."""
-    shortened = line_dedup.without_repeated_lines(docs)
-    return shortened.where("lines_removed = 0 OR trim(BOTH '\\n ' FROM text) != ''").select(*docs.columns)
+    """Take out line blocks that earlier documents have.
+
+    A document that keeps less than a tenth of its text was a copy with small changes.  It goes
+    whole, since what is left of it would be a scrap.
+    """
+    removed, length = free_name(docs, "lines_removed"), free_name(docs, "length")
+    shortened = line_dedup.without_repeated_lines(docs.withColumn(length, F.length("text")), column=removed)
+    left = 10 * F.length(F.trim(F.col("text"), F.lit("\n ")))
+    return shortened.where((F.col(removed) == 0) | (left > 0) & (left >= F.col(length))).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
