@@ -162,7 +162,10 @@ def part_counts(column: pa.Array) -> np.ndarray:
 
 
 def may_reach(pairs: DataFrame, stats: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) left by the length and suffix filters."""
+    """The pairs (a, b) left by the length and suffix filters.
+
+    Lengths are compared first, so that the wider part counts are only fetched for what is left.
+    """
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,11 +173,12 @@ def may_reach(pairs: DataFrame, stats: DataFrame, percent: int) -> DataFrame:
             keep = could_share(part_counts(batch.column("parts_a")), part_counts(batch.column("parts_b")), sizes, percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    def side(c: str) -> DataFrame:
-        return stats.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("parts").alias(f"parts_{c}"))
+    def side(c: str, value: str) -> DataFrame:
+        return stats.select(F.col("doc_id").alias(c), F.col(value).alias(f"{value}_{c}"))
 
-    sized = pairs.join(side("a"), "a").join(side("b"), "b")
-    return sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).mapInArrow(bounded, "a long, b long")
+    sized = pairs.join(side("a", "n"), "a").join(side("b", "n"), "b")
+    sized = staged(sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "sized")
+    return sized.join(side("a", "parts"), "a").join(side("b", "parts"), "b").mapInArrow(bounded, "a long, b long")
 
 
 def texts_of(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -213,32 +217,25 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 def pairs_between_components(postings: DataFrame, labels: DataFrame, stats: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) that share a prefix n-gram, lie in different components and pass all filters.
 
-    Only n-grams whose texts lie in several components take part.  Texts that share a passage share many
-    of its n-grams.  So n-grams are put together by the smallest doc_id that has them, and their texts
-    are compared once, each at the place of its first n-gram.  The positional filter adds up what can
-    still follow there in both orders.  The texts of a large group are dealt into blocks, and each pair
-    of blocks is compared on its own.
+    The texts that share an n-gram also share its hub.  So texts are put together by hub, which takes
+    one row for all n-grams that a text shares with it, and compared once, each at the place of its
+    first such n-gram.  Groups that lie in one component are left out.  The positional filter adds up
+    what can still follow those places in both orders.  The texts of a large group are dealt into
+    blocks, and each pair of blocks is compared on its own.
     """
-    placed = postings.join(labels, "doc_id").select("gram", "doc_id", "at", "component")
-    across = (
-        placed.groupBy("gram")
-        .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("doc_id").alias("leader"))
-        .where("lo != hi")
-        .select("gram", "leader")
-    )
-    led = staged(
-        placed.join(across, "gram").groupBy("leader", "doc_id", "component").agg(F.min("at").alias("at")), "led"
-    )
+    held = staged(postings.groupBy("hub", "doc_id").agg(F.min("at").alias("at")).join(labels, "doc_id"), "held")
+    across = held.groupBy("hub").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    led = held.join(across.select("hub"), "hub").withColumnRenamed("hub", "leader")
     blocks = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = (
+    tiles = (
         led.join(blocks, "leader")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", other)
         .withColumn("tile", F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")))
-        .join(stats, "doc_id")
-        .select("tile", "doc_id", "n", "at", "component", "block", "parts")
+        .select("tile", "doc_id", "at", "component", "block")
     )
+    dealt = staged(tiles, "tiles").join(stats, "doc_id").select("tile", "doc_id", "n", "at", "component", "block", "parts")
 
     def compare(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         doc, n, at, component, block = (tile.column(c).to_numpy() for c in ("doc_id", "n", "at", "component", "block"))
