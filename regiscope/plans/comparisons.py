@@ -84,3 +84,25 @@ def head_office_moves(previous: DataFrame, current: DataFrame) -> DataFrame:
     return both.where(f"was != now AND {DEPARTMENT} IS NOT NULL").groupBy(DEPARTMENT).agg(
         F.count_if("now").alias("became"), F.count_if("was").alias("ceased")
     )
+
+
+def legal_unit_coverage(legal_units: DataFrame, previous: DataFrame, current: DataFrame) -> DataFrame:
+    """(siren, registered, lines_previous, lines_current) for every siren of the three registers.
+
+    Each part starts from one register and keeps its layout, so registers stored in buckets of siren
+    are compared where they lie.  A union that is grouped afterwards, or a chain of full joins, would
+    move the rows.
+    """
+    units = legal_units.select(SIREN).distinct()
+    before = previous.groupBy(SIREN).agg(F.count("*").alias("lines_previous"))
+    now = current.groupBy(SIREN).agg(F.count("*").alias("lines_current"))
+    parts = [
+        (units.join(before, SIREN, "left").join(now, SIREN, "left"), True),
+        (now.join(units, SIREN, "left_anti").join(before, SIREN, "left"), False),
+        (before.join(units, SIREN, "left_anti").join(now, SIREN, "left_anti").withColumn("lines_current", F.lit(0)), False),
+    ]
+    columns = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines_previous", "lines_current")]
+    first, *others = [part.select(SIREN, F.lit(registered).alias("registered"), *columns) for part, registered in parts]
+    for other in others:
+        first = first.union(other)
+    return first

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regiscope.plans import comparisons
+from regiscope.plans.closures import ClosureRisks
 from regiscope.plans.periods import EstablishmentPeriods
 from regiscope.plans.register import register_merge
 from regiscope.plans.totals import DepartmentTotals
 from regiscope.queries.sql import DEPARTMENT_COUNTS_CTE, ESTABLISHMENT_COLUMNS, MERGED_CTE, MERGED_SELECT, with_ctes
 from regiscope.session import lasting_dir
 from regiscope.sources import tables
+from regiscope.sources.buckets import BucketedTables
 from regiscope.sources.storage import files_mark
 
 
@@ -82,6 +85,48 @@ HEAD_OFFICE_MOVES_SQL = (
 )
 
 
+#: Lines of the current delivery for each bucket of the stored registers, about 100 MB.
+BUCKET_LINES = 1_000_000
+
+
+def registers_by_legal_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three registers stored in buckets of siren, and which legal units each of them covers.
+
+    Merges and comparisons by siren then read the stored registers without moving them.  There is one
+    store for each folder of tables, and a rerun replaces it.  The number of buckets is a power of two
+    that follows the size of the register.
+    """
+    current = tables.establishments(spark, tables_dir)
+    buckets = 1 << max(3, (current.count() // BUCKET_LINES).bit_length())
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
+    store = BucketedTables(f"{lasting_dir(spark)}/registers-by-legal-unit/{source}", buckets)
+    return comparisons.legal_unit_coverage(
+        store.replace("legal_units", tables.legal_units(spark, tables_dir)),
+        store.replace("establishments_previous", tables.establishments_previous(spark, tables_dir)),
+        store.replace("establishments", current),
+    )
+
+
+REGISTERS_BY_LEGAL_UNIT_SQL = (
+    "WITH seen AS (SELECT siren, 1 AS unit, 0 AS p, 0 AS c FROM legal_units UNION ALL SELECT siren, 0, 1, 0 FROM establishments_previous "
+    "UNION ALL SELECT siren, 0, 0, 1 FROM establishments) SELECT siren, max(unit) = 1 AS registered, "
+    "sum(p) AS lines_previous, sum(c) AS lines_current FROM seen GROUP BY siren"
+)
+
+
+def closure_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each active establishment is to have closed by the next delivery.
+
+    What was learned from a pair of deliveries is kept, so a later run only applies it.
+    """
+    previous, current = tables.establishments_previous(spark, tables_dir), tables.establishments(spark, tables_dir)
+    risks = ClosureRisks(f"{lasting_dir(spark)}/closure-risks")
+    learned = _delivery_mark(spark, tables_dir, "establishments_previous", "establishments")
+    if not risks.has(spark, learned):
+        risks.learn(learned, previous, current)
+    return risks.apply(learned, current)
+
+
 def department_counts_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department counts of the current delivery, from those stored for the one before it and what changed since.
 

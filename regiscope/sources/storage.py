@@ -28,15 +28,18 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return newest if written[newest] >= 0 else None
 
 
+def spare_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of a table kept by ``replace_table``."""
+    return f"{path}/b" if current_version(spark, path) == f"{path}/a" else f"{path}/a"
+
+
 def replace_table(df: DataFrame, path: str, files: int | None = None) -> str:
     """Write ``df`` as the new version of the table at ``path`` and return the version's folder.
 
     Two versions take turns.  The current one stays readable while the other is written, and it
     stays current if that write fails.
     """
-    current = current_version(df.sparkSession, path)
-    spare = f"{path}/b" if current == f"{path}/a" else f"{path}/a"
-    return write_table(df, spare, files, mode="overwrite")
+    return write_table(df, spare_version(df.sparkSession, path), files, mode="overwrite")
 
 
 def files_mark(spark: SparkSession, *paths: str) -> str:

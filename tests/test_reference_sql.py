@@ -26,7 +26,7 @@ def test_query_matches_reference_sql(spark, module, name, folder):
     assert_same_rows(df, getattr(module, name.upper() + "_SQL"), path)
 
 
-APPROXIMATE = {"approx_distinct_legal_units_by_department", "approx_quantile_domain", "legal_units_in_department_sets"}
+APPROXIMATE = {"closure_risk", "approx_distinct_legal_units_by_department", "approx_quantile_domain", "legal_units_in_department_sets"}
 
 
 def test_every_query_has_reference_sql_or_is_approximate():
