@@ -3,8 +3,8 @@
 Every shortest run of neighbouring lines that is long enough to be rare, often a single line, leads
 from the later documents that have it to the first one.  Each such pair of documents is aligned by
 patience diff: lines that occur once in both, in the same order, anchor the alignment, which then
-grows into the lines around them.  Blocks that were moved, or whose lines repeat, are matched
-afterwards by their runs.  Matched blocks go from the later document.  The first document that has a
+grows into the lines around them.  What is left is aligned again, for blocks that were moved.  Blocks
+whose lines repeat within a document are matched by their runs.  Matched blocks go from the later document.  The first document that has a
 line never loses it, so every removed line survives somewhere.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,32 +80,48 @@ def shortest_runs(lines: list[dict], least: int) -> dict[tuple[int, int], int]:
     return {(i, j): (hashes[j] - hashes[i] * powers[j - i]) % PRIME for i, j in spans}
 
 
+def aligned_blocks(earlier: list[dict], later: list[dict]) -> tuple[list[list[int]], list[int]]:
+    """The blocks that ``later`` has in common with ``earlier``, as places in ``later``, and the places left open.
+
+    An alignment keeps the order of lines.  So what it matched is set aside and the rest is aligned
+    again, which finds the blocks that were moved.  Places are left open where the order has so little
+    in common, as in a list sorted the other way, that an alignment matches less than an eighth of them.
+    """
+    blocks: list[list[int]] = []
+    there, rest = [x["line"] for x in earlier], list(range(len(later)))
+    while matches := patience_matches(there, [later[k]["line"] for k in rest]):
+        before = None
+        for i, j in matches:
+            here = earlier[i]["at"], later[rest[j]]["at"]
+            if before is None or here != (before[0] + 1, before[1] + 1):
+                blocks.append([])
+            blocks[-1].append(rest[j])
+            before = here
+        few = 8 * len(matches) < len(rest)
+        matched = {j for _, j in matches}
+        rest = [k for j, k in enumerate(rest) if j not in matched]
+        if few:
+            return blocks, rest
+    return blocks, []
+
+
 def repeated_lines(earlier: list[dict], later: list[dict], least: int) -> list[int]:
     """Numbers of the lines of ``later`` that lie in blocks which ``earlier`` has too.
 
     Both list a document's shared lines as {at, line, chars} in order.  A block is a run of
-    neighbouring lines, and it counts from ``least`` characters on.
+    neighbouring lines, and it counts from ``least`` characters on.  Lines that a document repeats
+    cannot anchor an alignment.  Runs with such lines, or with lines that the alignment left open, are
+    looked up by their hashes.
     """
-    matches = dict((j, i) for i, j in patience_matches([x["line"] for x in earlier], [x["line"] for x in later]))
-    out: set[int] = set()
-    block: list[int] = []
-    for j in [*sorted(matches), None]:
-        joined = (
-            block
-            and j is not None
-            and later[j]["at"] == later[block[-1]]["at"] + 1
-            and earlier[matches[j]]["at"] == earlier[matches[block[-1]]]["at"] + 1
-        )
-        if not joined:
-            if sum(later[k]["chars"] for k in block) >= least:
-                out.update(block)
-            block = []
-        if j is not None:
-            block.append(j)
-    if len(out) < len(later):
+    blocks, left = aligned_blocks(earlier, later)
+    out = {k for block in blocks if sum(later[k]["chars"] for k in block) >= least for k in block}
+    often = {line for lines in (earlier, later) for line, n in Counter(x["line"] for x in lines).items() if n > 1}
+    open_places = {*left, *(k for k, x in enumerate(later) if x["line"] in often)}
+    if open_places and len(out) < len(later):
         known, done = set(shortest_runs(earlier, least).values()), 0
+        before = [0, *accumulate(k in open_places for k in range(len(later)))]
         for (start, end), run in sorted(shortest_runs(later, least).items()):
-            if run in known:
+            if before[start] < before[end] and run in known:
                 out.update(range(max(start, done), end))
                 done = max(done, end)
     return [later[k]["at"] for k in sorted(out)]

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from regiscope.llm.decontamination import benchmark_hits, budget, least_edits, without_benchmark
-from regiscope.llm.line_dedup import patience_matches, without_repeated_lines
+from regiscope.llm.line_dedup import patience_matches, repeated_lines, without_repeated_lines
 from regiscope.llm.quality import train_quality_model, with_quality
 from regiscope.llm.toxicity import train_chain, with_toxicity
 from regiscope.llm.url_rules import judged_pages
@@ -20,6 +20,19 @@ def test_patience_aligns_unique_lines_in_order():
     assert patience_matches(list("aab"), list("aab")) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_alignment_finds_blocks_of_unique_lines(monkeypatch):
+    def doc(lines):
+        return [{"at": at, "line": line, "chars": 40} for at, line in enumerate(lines) if line]
+
+    # 0 stands for a line of the document's own; one block was moved, and a single line is too short.
+    earlier, later = doc([1, 2, 3, 0, 4, 5, 0, 6]), doc([4, 5, 0, 1, 2, 3, 6, 0])
+    assert repeated_lines(earlier, later, 60) == [0, 1, 3, 4, 5]
+    # Sorted the other way, no two lines keep their order; each is long enough alone.
+    assert repeated_lines(doc(range(1, 3001)), doc(range(3000, 0, -1)), 40) == list(range(3000))
+    monkeypatch.setattr("regiscope.llm.line_dedup.patience_matches", lambda a, b: [])
+    assert repeated_lines(earlier, later, 60) == []
+
+
 def test_repeated_lines_leave_the_later_document(spark):
     a, b, c = (LONG.format(i) for i in range(3))
     rows = [
