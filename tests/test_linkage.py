@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from regiscope.plans.linkage import likely_duplicate_legal_units, similar_names
+from regiscope.plans.linkage import likely_duplicate_legal_units, names_to_compare, similar_names
 
 
 def edits(a: str, b: str) -> int:
@@ -41,6 +41,13 @@ def test_no_close_pair_is_missed(spark):
     assert found == expected and len(expected) > 100
 
 
+def test_a_frequent_word_alone_makes_no_names_worth_comparing(spark):
+    rng = random.Random(5)
+    names = {f"BOULANGERIE {''.join(rng.choices('ABCDEFGHIJKLMNOPQRSTUVWXYZ', k=14))}" for _ in range(1000)}
+    df = spark.createDataFrame([("75", n) for n in sorted(names)], "dpt string, name string")
+    assert names_to_compare(df).count() < len(names)
+
+
 def test_nearest_namesake(spark):
     rng = random.Random(3)
     units = [(f"{i:09}", n if n is None or i % 7 else f"  {n.lower()} ".replace(" ", "  ")) for i, n in enumerate(invented_names())]
