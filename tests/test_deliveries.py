@@ -15,7 +15,7 @@ from regiscope.plans.periods import EstablishmentPeriods
 from regiscope.plans.register import register_merge
 from regiscope.plans.totals import DepartmentTotals
 from regiscope.schemas import ESTABLISHMENTS, LEGAL_UNITS
-from regiscope.sources.storage import files_mark
+from regiscope.sources.storage import current_version, files_mark
 from regiscope.streaming.register import read_merged, start_merge_of_both_registers
 
 
@@ -88,6 +88,36 @@ def test_unfinished_delivery_is_not_read(spark, scratch, deliveries):
     assert rows(periods.state_on(spark, dt.date(2024, 4, 1))) == rows(second.distinct())
 
 
+def test_a_delivery_is_read_once(spark, scratch, deliveries):
+    first, second, _ = deliveries
+    periods = EstablishmentPeriods(f"{scratch}/periods")
+    periods.add(dt.date(2024, 1, 1), first)
+    read = spark.sparkContext.accumulator(0)
+
+    def note(siret):
+        read.add(1)
+        return siret
+
+    periods.add(dt.date(2024, 4, 1), second.withColumn("siret", F.udf(note, "string").asNondeterministic()("siret")))
+    assert read.value == second.count()
+
+
+def test_periods_stored_apart_are_still_read(spark, scratch, deliveries):
+    first, second, _ = deliveries
+    days = [dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1)]
+    new, old = EstablishmentPeriods(f"{scratch}/new"), EstablishmentPeriods(f"{scratch}/old")
+    new.add(days[0], first)
+    new.add(days[1], second)
+    # Older stores kept all ended periods in folders of their own.
+    table = spark.read.parquet(current_version(spark, f"{new.root}/lasting"))
+    table.where("valid_to IS NULL").drop("valid_to").write.parquet(f"{old.root}/lasting/a")
+    table.where("valid_to IS NOT NULL").write.parquet(f"{old.root}/ended/{days[1]}")
+    assert rows(old.read(spark)) == rows(new.read(spark))
+    for periods in (new, old):
+        periods.add(days[2], first)
+    assert rows(old.read(spark)) == rows(new.read(spark))
+
+
 def test_lines_wait_for_their_legal_unit(spark, scratch, deliveries):
     first, second, legal = deliveries
     arrivals = [(first, legal.where("siren = 'c'")), (second.limit(0), legal.where("siren = 'a'")), (second, legal.where("siren = 'b'"))]
