@@ -26,7 +26,7 @@ from regiscope.schemas import COMMUNE_COORDINATES, DEPARTMENT, ESTABLISHMENTS, L
 from regiscope.sources.csv import csv_scan, csv_scan_declared, csv_sink
 from regiscope.sources.extracts import extract_sink
 from regiscope.sources.snapshot import snapshot_refresh
-from regiscope.sources.storage import path_exists, write_table
+from regiscope.sources.storage import current_version, path_exists, write_table
 
 MERGED_TABLE = "unite_etab_joined"
 LOCATED_TABLE = "activity_category_postal_codes"
@@ -82,9 +82,14 @@ class Store:
     def extracts(self) -> str:
         return self.path("extracts")
 
-    def register(self, name: str) -> str:
+    def register_table(self, name: str) -> str:
+        """Where a register and its version before are kept, for ``snapshot_refresh``."""
         return self.path(f"registers/{name}")
 
+    def register(self, name: str) -> str:
+        """The folder with the rows of a register that are in force."""
+        return current_version(SparkSession.active(), self.register_table(name)) or self.register_table(name)
+
 
 def merge_datasets_job(
     spark: SparkSession,
@@ -207,7 +212,7 @@ def daily_refresh(
     """
     stored = {}
     for name, schema in (("establishments", ESTABLISHMENTS), ("legal_units", LEGAL_UNITS)):
-        path = snapshot_refresh(delivery.read(spark, name), store.register(name), files=files)
+        path = snapshot_refresh(delivery.read(spark, name), store.register_table(name), files=files)
         stored[name] = spark.read.schema(schema).parquet(path)
     coordinates = delivery.read(spark, "coordinates")
     merge_datasets_job(
