likely_duplicate_legal_units: look names up at fewer places, with shorter rows

Symptom: on 0.10 GB of registers the query wrote 569 MB to shuffles and read 704 MB, most of it rows that say where pieces of a name may be found in a longer one.
Evidence: 17.8 million such rows, since names were searched anew for each length of the longer name and for shifts that other pieces cover already; legal units were read and joined to head offices twice.
Fix: places are told by the widths of their pieces, shifts follow the pieces left out, rows are flat with a 32-bit key, each pair is compared one way round, and all uses share one computation of the names.
Effect: at 1 GB of input CPU 1476 -> 1012 s, shuffle 8.74 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.42 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 10390 -> 6521 s, shuffle 42.79 -> 31.72 GB, spill 1.61 -> 0.00 GB, read 3.07 -> 2.53 GB, longest task 120 -> 72 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 1580 -> 1043 s, shuffle 8.39 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.42 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -35,9 +35,11 @@ def comparable_name(name: str = NAME):
 def piece_places():
     """A function from a name's length to every place where pieces of an equally long or longer name can be found in it.
 
-    Each edit counts for one piece.  So pieces left out before the last agreed one take at least one edit
-    each, and the edits before a piece move it by no more than their number.  Where one piece is enough,
-    there is always one with exactly as many edits before it as pieces.
+    Each edit counts for one piece: its own, or the nearest free one if that has an edit already.  So between two
+    agreed pieces the text moves by no more than the number of pieces left out there.
+
+    A place is told by the widths of its pieces, not by the longer name's length, since names of nearly the same
+    length have most places in common.
     """
 
     def find(size):
@@ -48,25 +50,23 @@ def piece_places():
                 continue
             agreed = PIECES_AGREED.get(edits, 1)
             pieces = edits + agreed
-            cuts = [p * LONG_PIECE if agreed == 1 else p * whole // pieces for p in range(pieces + 1)]
+            width, wider = (LONG_PIECE, 0) if agreed == 1 else divmod(whole, pieces)  # the first pieces are one character wider
+            cuts = [p * width + min(p, wider) for p in range(pieces + 1)]
             for kept in combinations(range(pieces), agreed):
                 ways = {(0, 0, ())}  # how far the text has moved, after how many edits, and where the pieces so far start
                 for before, p in zip((-1, *kept), kept, strict=False):
                     left_out = p - before - 1
-                    most = left_out if agreed == 1 else edits if left_out else 0
                     ways = {
-                        (moved + by, used + max(left_out, abs(by)), (*starts, cuts[p] + moved + by))
+                        (moved + by, used + left_out, (*starts, cuts[p] + moved + by))
                         for moved, used, starts in ways
-                        for by in range(-most, most + 1)
-                        if used + max(left_out, abs(by)) <= edits
+                        for by in range(-left_out, left_out + 1)
                     }
                 widths = [cuts[p + 1] - cuts[p] for p in kept]
-                layout = f"{kept}" if agreed == 1 else f"{whole}:{kept}"
                 for moved, used, starts in ways:
                     left = 0 if cuts[kept[-1] + 1] == whole else edits - used
                     if abs(size - whole - moved) <= left and starts[0] >= 0 and starts[-1] + widths[-1] <= size:
-                        spans = [x for start, width in zip(starts, widths, strict=True) for x in (start + 1, width)]
-                        place = (layout, *spans, *[0] * (6 - len(spans)))
+                        spans = [x for start, length in zip(starts, widths, strict=True) for x in (start + 1, length)]
+                        place = (f"{kept}{widths}", *spans, *[0] * (6 - len(spans)))
                         own = whole == size and starts == tuple(cuts[p] for p in kept)
                         places[place] = places.get(place, False) or own
         return [(*place, own) for place, own in places.items()]
@@ -77,14 +77,19 @@ def piece_places():
 def names_to_compare(names: DataFrame) -> DataFrame:
     """(dpt, a, b) for different names with enough pieces in common, a and b being structs of the other columns.
 
-    Every close pair is among them, at least one way round; some come more than once.
+    Every close pair is among them, with the shorter name as a; some come more than once.  Pieces meet by a short
+    hash: where different pieces have the same one, two more names are compared.
     """
-    sized = names.select(DEPARTMENT, F.struct(*[c for c in names.columns if c != DEPARTMENT]).alias("a"), F.length("name").alias("size"))
+    # A size that cannot be NULL adds no condition to the names, so Spark shares their computation with other uses.
+    sized = names.withColumn("size", F.coalesce(F.length("name"), F.lit(0)))
     layouts = sized.select("size").distinct().select("size", F.inline(F.udf(piece_places(), PLACES)("size")))
-    pieces = [F.substring(F.col("a.name"), F.col(f"start_{i}"), F.col(f"width_{i}")) for i in (1, 2, 3)]
-    searched = sized.join(F.broadcast(layouts), "size").select(DEPARTMENT, F.xxhash64("layout", *pieces).alias("pieces"), "a", "own")
-    longer = searched.where("own").select(DEPARTMENT, "pieces", F.col("a").alias("b"))
-    return searched.join(longer, [DEPARTMENT, "pieces"]).where("a.name != b.name").select(DEPARTMENT, "a", "b")
+    pieces = [F.substring("name", F.col(f"start_{i}"), F.col(f"width_{i}")) for i in (1, 2, 3)]
+    searched = sized.join(F.broadcast(layouts), "size").select(F.hash("layout", *pieces).alias("pieces"), *names.columns, "own")
+    shorter, longer = searched.drop("own").alias("a"), searched.where("own").drop("own").alias("b")
+    met = shorter.join(longer, (F.col("a.pieces") == F.col("b.pieces")) & (F.col(f"a.{DEPARTMENT}") == F.col(f"b.{DEPARTMENT}")))
+    in_order = "length(a.name) < length(b.name) OR length(a.name) = length(b.name) AND a.name < b.name"
+    others = [c for c in names.columns if c != DEPARTMENT]
+    return met.where(in_order).select(f"a.{DEPARTMENT}", *[F.struct(*[f"{x}.{c}" for c in others]).alias(x) for x in "ab"])
 
 
 def _close_names(names: DataFrame) -> DataFrame:
@@ -116,21 +121,16 @@ def likely_duplicate_legal_units(establishments: DataFrame, legal_units: DataFra
     placed = head_offices(establishments).where("head_dpt IS NOT NULL").select(SIREN, F.col("head_dpt").alias(DEPARTMENT))
     named = legal_units.select(SIREN, comparable_name().alias("name")).where("name IS NOT NULL").join(placed, SIREN)
     smallest = F.min(SIREN)
-    names = named.groupBy(DEPARTMENT, "name").agg(smallest.alias("first"), F.count("*").alias("units"))
+    names = named.groupBy(DEPARTMENT, "name").agg(smallest.alias("first"))
     both_ways = F.array(*[F.struct(F.col(f"{x}.name").alias("name"), F.struct("distance", F.col(f"{y}.first").alias("duplicate")).alias("near")) for x, y in ("ab", "ba")])
     others = (
-        _close_names(names.select(DEPARTMENT, "name", "first"))
+        _close_names(names)
         .select(DEPARTMENT, F.inline(both_ways))
         .groupBy(DEPARTMENT, "name")
         .agg(F.min("near").alias("nearest"))
     )
     # The first of several units with one name takes the second of them, all others take the first.
-    second = (
-        named.join(names.where("units > 1"), [DEPARTMENT, "name"])
-        .where(f"{SIREN} != first")
-        .groupBy(DEPARTMENT, "name")
-        .agg(smallest.alias("second"))
-    )
+    second = named.join(names, [DEPARTMENT, "name"]).where(f"{SIREN} != first").groupBy(DEPARTMENT, "name").agg(smallest.alias("second"))
     known = names.join(second, [DEPARTMENT, "name"], "left").join(others, [DEPARTMENT, "name"], "left").where("second IS NOT NULL OR nearest IS NOT NULL")
     same = F.when(F.col(SIREN) == F.col("first"), F.col("second")).otherwise(F.col("first"))
     return named.join(known, [DEPARTMENT, "name"]).select(

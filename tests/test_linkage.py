@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from regiscope.plans.linkage import likely_duplicate_legal_units, names_to_compare, similar_names
+from regiscope.plans.linkage import likely_duplicate_legal_units, names_to_compare, piece_places, similar_names
 
 
 def edits(a: str, b: str) -> int:
@@ -48,6 +48,22 @@ def test_a_frequent_word_alone_makes_no_names_worth_comparing(spark):
     assert names_to_compare(df).count() < len(names)
 
 
+def test_names_are_looked_up_at_few_places():
+    places = piece_places()
+    assert len(places(15)) < 8 and all(len(places(size)) < 45 for size in range(20, 27)) and len(places(40)) < 150
+
+
+def test_repeated_and_missing_names(spark):
+    """Invented legal units, one of them delivered twice."""
+    units = [("1", "BOULANGERIE"), ("1", "BOULANGERIE"), ("2", None), ("3", " "), ("4", "BOULANGERIES"), ("5", "GARAGE"), ("6", "garage"), (None, "GARAGE")]
+    lines = [(s, f"{s}1", "true", "75001") for s, _ in units]
+    found = likely_duplicate_legal_units(
+        spark.createDataFrame(lines, "siren string, siret string, etablissementSiege string, codeCommuneEtablissement string"),
+        spark.createDataFrame(units, "siren string, denominationUniteLegale string"),
+    )
+    assert sorted(tuple(r) for r in found.collect()) == [("1", "4", 1), ("1", "4", 1), ("4", "1", 1), ("5", "6", 0), ("6", "5", 0)]
+
+
 def test_nearest_namesake(spark):
     rng = random.Random(3)
     units = [(f"{i:09}", n if n is None or i % 7 else f"  {n.lower()} ".replace(" ", "  ")) for i, n in enumerate(invented_names())]
